@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each statement reads the tables as views named after them and is compared with the
+Spark job in the tests.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -1,0 +1,60 @@
+"""Per-account state for snapshot deltas that arrive in any order.
+
+Each account's observations are kept in the state store (checkpointed with the
+query), keyed by account id. When snapshots of an account arrive, late or not, its
+series is merged and the deltas of every affected observation are emitted again;
+the keyed sink keeps the newest value per (id, captured_at), so a late snapshot
+corrects the delta of the observation that follows it.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Iterator
+
+import pandas as pd
+
+OUTPUT_SCHEMA = "id bigint, captured_at timestamp, Username string, tweet_delta bigint, follower_delta bigint"
+STATE_SCHEMA = "history string"
+
+
+def _int_or_none(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def account_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    (account_id,) = key
+    history = json.loads(state.get[0]) if state.exists else {}
+    touched = set()
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            at = int(row.captured_micros)
+            cand = [row.snapshot_file, int(row.position), row.username,
+                    _int_or_none(row.tweet_count), _int_or_none(row.followers_count)]
+            cur = history.get(str(at))
+            if cur is None or (cand[0], cand[1]) < (cur[0], cur[1]):
+                history[str(at)] = cand
+                touched.add(at)
+    state.update((json.dumps(history),))
+    if not touched:
+        return
+    times = sorted(int(t) for t in history)
+    first_touched = min(touched)
+    out = []
+    prev = None
+    for t in times:
+        obs = history[str(t)]
+        if t >= first_touched:
+            td = fd = None
+            if prev is not None:
+                if obs[3] is not None and prev[3] is not None:
+                    td = obs[3] - prev[3]
+                if obs[4] is not None and prev[4] is not None:
+                    fd = obs[4] - prev[4]
+            out.append((account_id, t, obs[2], td, fd))
+        prev = obs
+    frame = pd.DataFrame(out, columns=["id", "micros", "Username", "tweet_delta", "follower_delta"])
+    frame["captured_at"] = pd.to_datetime(frame["micros"], unit="us", utc=True)
+    frame["tweet_delta"] = frame["tweet_delta"].astype("Int64")
+    frame["follower_delta"] = frame["follower_delta"].astype("Int64")
+    yield frame[["id", "captured_at", "Username", "tweet_delta", "follower_delta"]]
