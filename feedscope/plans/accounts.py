@@ -120,3 +120,159 @@ def merge_latest_account_metrics(spark: SparkSession, data_dir: str, table_dir:
     order = [-F.unix_micros("captured_at"), F.col("snapshot_file"), F.col("position")]
     merged = merge_latest(root, updates, "id", order)
     return merged.select("id", "username", "name", *accounts.METRICS, "captured_at")
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+_ELEMENTS = """
+  el AS (SELECT snapshot_file, captured_at, CAST(generate_subscripts(data, 1) AS INTEGER) AS position,
+                unnest(data) AS a FROM snapshots),
+  e AS (SELECT snapshot_file, captured_at, position, TRY_CAST(a.id AS BIGINT) AS id, a.username AS username,
+               a.name AS name, a.public_metrics.followers_count AS followers_count,
+               a.public_metrics.following_count AS following_count,
+               a.public_metrics.tweet_count AS tweet_count, a.public_metrics.listed_count AS listed_count
+        FROM el)"""
+_OBSERVATIONS = _ELEMENTS + """,
+  o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, captured_at
+                                                    ORDER BY snapshot_file, position) AS rn
+                       FROM e WHERE id IS NOT NULL) WHERE rn = 1),
+  g AS (SELECT id, captured_at, username AS Username,
+               tweet_count - lag(tweet_count) OVER (PARTITION BY id ORDER BY captured_at) AS tweet_delta,
+               followers_count - lag(followers_count) OVER (PARTITION BY id ORDER BY captured_at) AS follower_delta
+        FROM o)"""
+
+SNAPSHOT_METRICS_SQL = """
+SELECT list_transform(data, lambda x: x.username) AS username,
+       list_transform(data, lambda x: x.public_metrics.followers_count) AS followers_count,
+       list_transform(data, lambda x: x.public_metrics.tweet_count) AS Tweet_count
+FROM snapshots
+"""
+
+SNAPSHOT_METRICS_SORTED_SQL = """
+SELECT list_transform(data, lambda x: x.username) AS username,
+       list_transform(data, lambda x: x.public_metrics.followers_count) AS Followers,
+       list_transform(data, lambda x: x.public_metrics.tweet_count) AS Tweet_count
+FROM snapshots
+"""
+
+SNAPSHOT_METRICS_WIDE_SQL = """
+SELECT list_transform(data, lambda x: x.username) AS username,
+       data[1].public_metrics.followers_count AS Followers_1, data[1].public_metrics.tweet_count AS Tweet_count_1,
+       data[2].public_metrics.followers_count AS Followers_2, data[2].public_metrics.tweet_count AS Tweet_count_2
+FROM snapshots
+"""
+
+SNAPSHOT_ARRAY_FIELDS_SQL = """
+SELECT snapshot_file, list_transform(data, lambda x: x.public_metrics.followers_count) AS "values" FROM snapshots
+"""
+
+UNPIVOT_ACCOUNTS_SQL = f"""
+WITH {_ELEMENTS}
+SELECT snapshot_file, captured_at, position, username AS Username, followers_count AS Followers,
+       tweet_count AS Tweet_count FROM e
+"""
+
+ACCOUNT_LEADERBOARD_SQL = f"""
+WITH {_ELEMENTS}
+SELECT username AS Username, followers_count AS Followers, tweet_count AS Tweet_count FROM e
+ORDER BY Followers DESC NULLS LAST, Tweet_count DESC NULLS LAST, Username ASC NULLS LAST LIMIT 100
+"""
+
+_WATCH = r"""
+  w AS (SELECT lower(regexp_replace(regexp_replace(username, '^\s+|\s+$', '', 'g'), '^@', '')) AS watch_name,
+               list_name FROM watchlist)"""
+
+LOOKUP_ACCOUNTS_SQL = f"""
+WITH {_ELEMENTS}, {_WATCH}
+SELECT id, username, captured_at, followers_count, tweet_count FROM e
+WHERE lower(username) IN (SELECT watch_name FROM w WHERE watch_name <> '')
+"""
+
+WATCHLIST_UNMATCHED_SQL = f"""
+WITH {_ELEMENTS}, {_WATCH}
+SELECT watch_name AS username, list_sort(list_distinct(list(list_name))) AS lists FROM w
+WHERE watch_name <> '' AND watch_name NOT IN (SELECT lower(username) FROM e WHERE username IS NOT NULL)
+GROUP BY 1
+"""
+
+ACCOUNT_GROWTH_SQL = f"WITH {_OBSERVATIONS} SELECT * FROM g"
+
+ACCOUNT_USERNAME_HISTORY_SQL = f"""
+WITH {_OBSERVATIONS},
+  s AS (SELECT id, captured_at, username,
+               lag(username) OVER (PARTITION BY id ORDER BY captured_at) AS prev,
+               row_number() OVER (PARTITION BY id ORDER BY captured_at) AS rn FROM o),
+  r AS (SELECT id, captured_at, username FROM s WHERE rn = 1 OR prev IS DISTINCT FROM username)
+SELECT id, captured_at AS valid_from, username,
+       lead(captured_at) OVER (PARTITION BY id ORDER BY captured_at) AS valid_to FROM r
+"""
+
+ACTIVITY_FOLLOWER_CORRELATION_SQL = f"""
+WITH {_OBSERVATIONS},
+  a AS (SELECT id, arg_max(Username, captured_at) AS Username,
+               count(*) FILTER (WHERE tweet_delta IS NOT NULL AND follower_delta IS NOT NULL) AS intervals,
+               covar_pop(tweet_delta, follower_delta) FILTER (WHERE tweet_delta IS NOT NULL AND follower_delta IS NOT NULL) AS c,
+               var_pop(tweet_delta) FILTER (WHERE tweet_delta IS NOT NULL AND follower_delta IS NOT NULL) AS vx,
+               var_pop(follower_delta) FILTER (WHERE tweet_delta IS NOT NULL AND follower_delta IS NOT NULL) AS vy
+        FROM g GROUP BY id)
+SELECT id, Username, intervals,
+       CASE WHEN intervals >= 2 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS correlation FROM a
+"""
+
+FOLLOWER_GROWTH_REGRESSION_SQL = f"""
+WITH {_OBSERVATIONS},
+  i AS (SELECT * FROM g WHERE tweet_delta IS NOT NULL AND follower_delta IS NOT NULL),
+  a AS (SELECT id, count(*) AS intervals, covar_pop(tweet_delta, follower_delta) AS c,
+               var_pop(tweet_delta) AS vx, avg(tweet_delta) AS mx, avg(follower_delta) AS my FROM i GROUP BY id),
+  ids AS (SELECT DISTINCT id FROM g)
+SELECT ids.id, coalesce(a.intervals, 0) AS intervals,
+       CASE WHEN a.intervals >= 2 AND a.vx > 0 THEN a.c / a.vx END AS slope,
+       CASE WHEN a.intervals >= 2 AND a.vx > 0 THEN a.my - (a.c / a.vx) * a.mx END AS intercept
+FROM ids LEFT JOIN a USING (id)
+"""
+
+MERGE_LATEST_ACCOUNT_METRICS_SQL = f"""
+WITH {_ELEMENTS},
+  r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, snapshot_file, position) AS rn
+        FROM e WHERE id IS NOT NULL)
+SELECT id, username, name, followers_count, following_count, tweet_count, listed_count, captured_at
+FROM r WHERE rn = 1
+"""
+
+TOP_AUTHORS_SQL = f"""
+WITH {_ELEMENTS},
+  r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, snapshot_file, position) AS rn
+        FROM e WHERE id IS NOT NULL),
+  t AS (SELECT author_id, count(DISTINCT post_id) AS posts FROM posts GROUP BY 1
+        ORDER BY posts DESC, author_id LIMIT 20)
+SELECT t.author_id, t.posts, r.username FROM t LEFT JOIN r ON r.id = t.author_id AND r.rn = 1
+"""
+
+AUTHOR_ACTIVITY_VS_GROWTH_SQL = f"""
+WITH {_OBSERVATIONS},
+  d AS (SELECT id, CAST(timezone('UTC', captured_at) AS DATE) AS day,
+               arg_max(followers_count, captured_at) AS followers FROM o GROUP BY 1, 2),
+  dd AS (SELECT *, followers - lag(followers) OVER (PARTITION BY id ORDER BY day) AS follower_change FROM d),
+  p AS (SELECT author_id AS id, CAST(timezone('UTC', TRY_CAST(data.created_at AS TIMESTAMPTZ)) AS DATE) AS day,
+               count(DISTINCT post_id) AS posts
+        FROM posts WHERE TRY_CAST(data.created_at AS TIMESTAMPTZ) IS NOT NULL GROUP BY 1, 2)
+SELECT dd.id, dd.day, coalesce(p.posts, 0) AS posts, dd.followers, dd.follower_change
+FROM dd LEFT JOIN p ON p.id = dd.id AND p.day = dd.day
+"""
+
+LAND_ACCOUNT_SNAPSHOTS_SQL = f"""
+WITH {_ELEMENTS},
+  r AS (SELECT *, row_number() OVER (PARTITION BY id, captured_at ORDER BY snapshot_file, position) AS rn
+        FROM e WHERE id IS NOT NULL)
+SELECT id, captured_at, CAST(timezone('UTC', captured_at) AS DATE) AS capture_date, snapshot_file, position,
+       username, name, followers_count, following_count, tweet_count, listed_count
+FROM r WHERE rn = 1
+"""
+
+FOLLOWER_LEADERBOARD_REPORT_SQL = f"""
+WITH {_ELEMENTS},
+  r AS (SELECT *, row_number() OVER (PARTITION BY id, captured_at ORDER BY snapshot_file, position) AS rn
+        FROM e WHERE id IS NOT NULL)
+SELECT username AS Username, followers_count AS Followers, tweet_count AS Tweet_count, captured_at
+FROM r WHERE rn = 1
+ORDER BY Followers DESC NULLS LAST, Tweet_count DESC NULLS LAST, Username ASC NULLS LAST, captured_at LIMIT 100
+"""

@@ -119,3 +119,50 @@ def merge_posts(spark: SparkSession, data_dir: str, table_dir: str | None = None
     merge_insert_only(f"{root}/table", first.select(*cols).withColumn("batch", F.lit(1)), "post_id")
     merge_insert_only(f"{root}/table", second.select(*cols).withColumn("batch", F.lit(2)), "post_id")
     return read_current(spark, f"{root}/table").select(*cols, "batch")
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+_CLASSIFIED = r"""
+  c AS (
+    SELECT source_file, line_no, line,
+      CASE
+        WHEN regexp_full_match(line, '[ \t\n\x0B\f\r]*') THEN 'blank'
+        WHEN NOT json_valid(line) THEN 'unparseable'
+        WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+        WHEN json_type(line, '$.data.id') IS DISTINCT FROM 'VARCHAR'
+             OR NOT regexp_full_match(line ->> '$.data.id', '[0-9]+') THEN 'no_post'
+        ELSE 'landed' END AS outcome
+    FROM feed_lines)"""
+
+QUARANTINED_FEED_LINES_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT source_file, line_no, outcome AS reason, line FROM c
+WHERE NOT ends_with(source_file, '.tmp') AND outcome NOT IN ('blank', 'landed')
+"""
+
+FEED_FILE_STATS_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE outcome = 'blank') AS blank,
+       count(*) FILTER (WHERE outcome = 'landed') AS posts,
+       count(*) FILTER (WHERE outcome NOT IN ('blank', 'landed')) AS other,
+       NOT ends_with(source_file, '.tmp') AS published
+FROM c GROUP BY source_file
+"""
+
+LAND_FEED_FILES_SQL = f"""
+WITH {_CLASSIFIED},
+  l AS (SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS base FROM c
+        WHERE outcome = 'landed' AND NOT ends_with(source_file, '.tmp')),
+  t AS (SELECT *, make_timestamp(1000 * TRY_CAST(nullif(regexp_extract(base, '^.+-([0-9]+)-[0-9]+$', 1), '') AS BIGINT))
+                  AS captured_at FROM l)
+SELECT source_file, line_no, CAST(line ->> '$.data.id' AS BIGINT) AS post_id,
+       TRY_CAST(line ->> '$.data.author_id' AS BIGINT) AS author_id,
+       split_part(base, '-', 1) AS feed, captured_at, CAST(captured_at AS DATE) AS capture_date,
+       timezone('UTC', TRY_CAST(line ->> '$.data.created_at' AS TIMESTAMPTZ)) AS created_at,
+       line ->> '$.data.text' AS text, line ->> '$.data.lang' AS lang,
+       line ->> '$.data.geo.place_id' AS place_id,
+       CAST(json_extract(line, '$.includes.places') AS STRUCT(id VARCHAR, country VARCHAR, full_name VARCHAR)[]) AS places,
+       list_transform(CAST(json_extract(line, '$.matching_rules') AS STRUCT(id VARCHAR, tag VARCHAR)[]),
+                      lambda r: TRY_CAST(r.id AS BIGINT)) AS rule_ids
+FROM t
+"""

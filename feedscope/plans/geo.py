@@ -121,3 +121,128 @@ def day_place_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
     store_by_capture_date(geo_rows, path)
     day_rows = spark.read.parquet(path).filter(F.col("capture_date") == F.lit(dt.date.fromisoformat(day)))
     return geo.top_places(day_rows, n)
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+COUNTRY_COUNTS_SQL = """
+SELECT includes.places[1].country AS Country, count(*) AS count
+FROM posts WHERE includes.places IS NOT NULL GROUP BY 1
+"""
+
+COUNTRY_LANGUAGE_COUNTS_SQL = """
+SELECT includes.places[1].country AS Country, data.lang AS Language, count(*) AS count
+FROM posts
+WHERE includes.places IS NOT NULL AND data.lang IS NOT NULL AND NOT contains(data.lang, 'und')
+GROUP BY 1, 2
+"""
+
+SECOND_PLACE_COUNTS_SQL = """
+SELECT includes.places[2].full_name AS Place, count(*) AS count
+FROM posts WHERE includes.places IS NOT NULL GROUP BY 1
+"""
+
+PLACE_COUNTS_SQL = """
+SELECT includes.places[1].full_name AS Place, count(*) AS count
+FROM posts WHERE includes.places IS NOT NULL GROUP BY 1
+"""
+
+KNOWN_LANGUAGE_POSTS_SQL = """
+SELECT post_id, data.lang AS lang FROM posts
+WHERE includes.places IS NOT NULL AND data.lang IS NOT NULL AND NOT contains(data.lang, 'und')
+"""
+
+GEOTAGGED_POSTS_SQL = """
+SELECT post_id, CAST(len(includes.places) AS INTEGER) AS places_size
+FROM posts WHERE includes.places IS NOT NULL
+"""
+
+POST_TEXT_LANGUAGE_SQL = "SELECT data.text AS text, data.lang AS Language FROM posts"
+
+LANGUAGE_SHARE_BY_COUNTRY_SQL = """
+WITH g AS (
+  SELECT includes.places[1].country AS Country, data.lang AS lang
+  FROM posts WHERE includes.places IS NOT NULL AND includes.places[1].country IS NOT NULL
+), c AS (SELECT Country, lang, count(*) AS posts FROM g GROUP BY 1, 2)
+SELECT Country, lang, posts, posts / sum(posts) OVER (PARTITION BY Country) AS share FROM c
+"""
+
+PLACE_COORDINATES_EXTENT_SQL = """
+WITH p AS (
+  SELECT post_id, includes.places[1].country AS Country,
+         data.geo.coordinates.coordinates[1] AS lon, data.geo.coordinates.coordinates[2] AS lat
+  FROM posts
+  WHERE len(list_filter(data.geo.coordinates.coordinates, lambda x: x IS NOT NULL)) >= 2
+)
+SELECT Country, count(DISTINCT post_id) AS points, min(lon) AS min_lon, max(lon) AS max_lon,
+       min(lat) AS min_lat, max(lat) AS max_lat
+FROM p GROUP BY 1
+"""
+
+WITHHELD_COUNTRY_COUNTS_SQL = """
+WITH r AS (
+  SELECT post_id, coalesce(data.withheld.copyright, false) AS copyright,
+         unnest(list_distinct(list_filter(data.withheld.country_codes, lambda c: c IS NOT NULL))) AS country_code
+  FROM posts WHERE data.withheld IS NOT NULL
+), p AS (SELECT country_code, post_id, bool_or(copyright) AS cr FROM r GROUP BY 1, 2)
+SELECT country_code, count(*) AS posts, CAST(count(*) FILTER (WHERE cr) AS BIGINT) AS copyright_posts
+FROM p GROUP BY 1
+"""
+
+EXPAND_PLACES_SQL = """
+SELECT p.post_id, p.data.geo.place_id AS place_id, d.full_name, d.country, d.country_code
+FROM posts p LEFT JOIN places d ON d.place_id = p.data.geo.place_id
+"""
+
+PLACE_CONSISTENCY_CHECK_SQL = """
+WITH r AS (
+  SELECT p.includes.places AS pl, p.data.geo.place_id AS gid, d.place_id AS did, d.country AS dc
+  FROM posts p LEFT JOIN places d ON d.place_id = p.data.geo.place_id
+  WHERE p.data.geo IS NOT NULL
+)
+SELECT CASE
+  WHEN pl IS NULL THEN 'no_expansion'
+  WHEN len(pl) = 0 THEN 'empty'
+  WHEN pl[1].id IS DISTINCT FROM gid THEN 'id_mismatch'
+  WHEN did IS NULL THEN 'unknown_place'
+  WHEN pl[1].country IS DISTINCT FROM dc THEN 'country_mismatch'
+  ELSE 'ok' END AS status, count(*) AS rows
+FROM r GROUP BY 1
+"""
+
+PLACE_REGIONS_SQL = r"""
+SELECT place_id, full_name,
+  CASE
+    WHEN regexp_matches(full_name, ',[ \t\n\x0B\f\r][A-Za-z0-9_]')
+      THEN regexp_extract(full_name, '^(?s:.*),[ \t\n\x0B\f\r]([A-Za-z0-9_](?s:.*))$', 1)
+    WHEN regexp_matches(full_name, '^[A-Za-z0-9_]') THEN full_name
+  END AS region
+FROM places
+"""
+
+TOP_PLACES_BY_WEEKDAY_SQL = """
+WITH c AS (
+  SELECT CAST(isodow(timezone('UTC', captured_at)) AS INTEGER) AS weekday,
+         includes.places[1].full_name AS Place, count(*) AS count
+  FROM posts WHERE includes.places IS NOT NULL AND includes.places[1].full_name IS NOT NULL
+  GROUP BY 1, 2
+), r AS (SELECT *, CAST(rank() OVER (PARTITION BY weekday ORDER BY count DESC) AS INTEGER) AS rank FROM c)
+SELECT weekday, Place, count, rank FROM r WHERE rank <= 3
+"""
+
+CAPTURE_DAY_POSTS_SQL = r"""
+WITH f AS (
+  SELECT post_id, source_file,
+         make_timestamp(1000 * TRY_CAST(nullif(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1),
+             '^.+-([0-9]+)-[0-9]+$', 1), '') AS BIGINT)) AS file_time
+  FROM posts
+)
+SELECT post_id, source_file, file_time, CAST(file_time AS DATE) AS capture_date
+FROM f WHERE CAST(file_time AS DATE) = DATE '2026-03-06'
+"""
+
+DAY_PLACE_REPORT_SQL = """
+SELECT includes.places[1].full_name AS Place, count(*) AS count
+FROM posts
+WHERE includes.places IS NOT NULL AND CAST(timezone('UTC', captured_at) AS DATE) = DATE '2026-03-06'
+GROUP BY 1 ORDER BY count DESC, Place ASC NULLS LAST LIMIT 20
+"""

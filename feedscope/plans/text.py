@@ -195,3 +195,173 @@ def capture_filtered_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
         feed = filtered_feed(_posts(spark, data_dir), read_table(spark, data_dir, "stream_rules"))
         feed.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).json(out)
     return spark.read.schema(FILTERED_FEED_SCHEMA).json(out)
+
+
+# Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+# DuckDB's \s and '.' differ from Java's, so white space is written out.
+_WS_TOKENS = r"list_filter(regexp_split_to_array(data.text, '[ \t\n\x0B\f\r]+'), lambda t: t <> '')"
+_SPACE_TOKENS = "list_filter(string_split(data.text, ' '), lambda t: t <> '')"
+_RULE_TERMS = r"""
+  rt AS (SELECT rule_id, value, tag, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS term
+         FROM stream_rules WHERE lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) <> '')"""
+_ROW_TOKENS = r"list_distinct(regexp_extract_all(lower(data.text), '#?[\p{L}\p{Nd}_]+'))"
+
+WHITESPACE_TOKENS_SQL = f"""
+SELECT post_id, CAST(generate_subscripts(tk, 1) AS INTEGER) AS pos, unnest(tk) AS token
+FROM (SELECT post_id, {_WS_TOKENS} AS tk FROM posts WHERE data.text IS NOT NULL)
+"""
+
+SPACE_TOKENS_SQL = f"""
+SELECT post_id, CAST(generate_subscripts(tk, 1) AS INTEGER) AS pos, unnest(tk) AS token
+FROM (SELECT post_id, {_SPACE_TOKENS} AS tk FROM posts WHERE data.text IS NOT NULL)
+"""
+
+ASSOCIATED_HASHTAGS_SQL = f"""
+SELECT t AS Hashtags, count(*) AS count
+FROM (SELECT unnest({_WS_TOKENS}) AS t FROM posts)
+WHERE starts_with(t, '#') AND NOT contains(lower(t), 'america')
+GROUP BY 1
+"""
+
+AMERICA_HASHTAG_REPORT_SQL = f"""
+WITH {_RULE_TERMS},
+  topic AS (
+    SELECT * FROM posts p
+    WHERE EXISTS (SELECT 1 FROM rt WHERE rt.tag = 'america' AND list_contains({_ROW_TOKENS}, rt.term))
+  )
+SELECT t AS Hashtags, count(*) AS count
+FROM (SELECT unnest({_WS_TOKENS}) AS t FROM topic)
+WHERE starts_with(t, '#') AND NOT contains(lower(t), 'america')
+GROUP BY 1 ORDER BY count DESC, Hashtags LIMIT 20
+"""
+
+TERM_COUNT_SQL = f"""
+SELECT t AS value, count(*) AS count
+FROM (SELECT unnest({_SPACE_TOKENS}) AS t FROM posts) WHERE t = 'soccer' GROUP BY 1
+"""
+
+TERM_COMPARISON_SQL = f"""
+SELECT t AS Word, count(*) AS count
+FROM (SELECT unnest({_SPACE_TOKENS}) AS t FROM posts) WHERE t IN ('fútbol', 'soccer') GROUP BY 1
+"""
+
+TERMS_BY_COUNTRY_SQL = f"""
+SELECT Country, t AS Word, count(*) AS count
+FROM (SELECT includes.places[1].country AS Country, unnest({_SPACE_TOKENS}) AS t
+      FROM posts WHERE includes.places IS NOT NULL)
+WHERE t IN ('fútbol', 'soccer') GROUP BY 1, 2
+"""
+
+SOCCER_COUNTRY_REPORT_SQL = f"""
+WITH {_RULE_TERMS},
+  topic AS (
+    SELECT * FROM posts p
+    WHERE EXISTS (SELECT 1 FROM rt WHERE rt.tag = 'soccer' AND list_contains({_ROW_TOKENS}, rt.term))
+  )
+SELECT 'term' AS section, t AS value, count(*) AS count
+FROM (SELECT unnest({_SPACE_TOKENS}) AS t FROM topic) WHERE t IN ('fútbol', 'soccer') GROUP BY 2
+UNION ALL
+SELECT 'country', includes.places[1].country, count(*)
+FROM topic WHERE includes.places IS NOT NULL GROUP BY 2
+"""
+
+POST_MENTIONS_SQL = r"""
+SELECT post_id, h AS handle FROM (
+  SELECT post_id, regexp_extract(data.text,
+    '\A[^\n\r\x{85}\x{2028}\x{2029}]*(@[A-Za-z0-9_]+)[ \t\n\x0B\f\r]+[^\n\r\x{85}\x{2028}\x{2029}]*\z', 1) AS h
+  FROM posts WHERE data.text IS NOT NULL)
+WHERE h <> ''
+"""
+
+ALL_MENTIONS_COUNTS_SQL = """
+SELECT h AS value, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(data.text, '@[A-Za-z0-9_]+')) AS h FROM posts) GROUP BY 1
+"""
+
+RETWEET_SOURCE_COUNTS_SQL = r"""
+SELECT lower(h) AS handle, count(DISTINCT post_id) AS retweets FROM (
+  SELECT post_id, regexp_extract(data.text, '^[ \t\n\x0B\f\r]*RT @([A-Za-z0-9_]+):', 1) AS h FROM posts)
+WHERE h <> '' GROUP BY 1
+"""
+
+_POST_HASHTAGS = r"""
+  ph AS (SELECT DISTINCT post_id, lower(unnest(regexp_extract_all(data.text, '#[\p{L}\p{Nd}_]+'))) AS hashtag
+         FROM posts)"""
+
+HASHTAG_COUNTS_NORMALIZED_SQL = f"""
+WITH {_POST_HASHTAGS}
+SELECT hashtag, count(*) AS posts FROM ph GROUP BY 1
+"""
+
+HASHTAG_TRENDS_BY_DAY_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT CAST(timezone('UTC', TRY_CAST(data.created_at AS TIMESTAMPTZ)) AS DATE) AS day, post_id,
+         lower(unnest(regexp_extract_all(data.text, '#[\p{L}\p{Nd}_]+'))) AS hashtag
+  FROM posts WHERE TRY_CAST(data.created_at AS TIMESTAMPTZ) IS NOT NULL
+), c AS (SELECT day, hashtag, count(*) AS posts FROM d GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY posts DESC) AS INTEGER) AS rank FROM c)
+SELECT day, hashtag, posts, rank FROM r WHERE rank <= 10
+"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH {_POST_HASHTAGS}
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
+FROM ph a JOIN ph b ON a.post_id = b.post_id AND a.hashtag < b.hashtag
+GROUP BY 1, 2
+"""
+
+POSTS_MATCHING_RULES_SQL = f"""
+WITH {_RULE_TERMS},
+  tok AS (SELECT post_id, unnest({_ROW_TOKENS}) AS term FROM posts)
+SELECT tok.post_id, rt.rule_id, rt.tag FROM tok JOIN rt ON tok.term = rt.term
+"""
+
+RULE_MATCH_COUNTS_SQL = f"""
+WITH {_RULE_TERMS},
+  tok AS (SELECT post_id, unnest({_ROW_TOKENS}) AS term FROM posts),
+  m AS (SELECT rt.rule_id, count(DISTINCT tok.post_id) AS posts FROM tok JOIN rt ON tok.term = rt.term GROUP BY 1)
+SELECT rt.rule_id, rt.value, rt.tag, coalesce(m.posts, 0) AS posts FROM rt LEFT JOIN m USING (rule_id)
+"""
+
+CAPTURE_FILTERED_FEED_SQL = f"""
+WITH {_RULE_TERMS},
+  tok AS (SELECT post_id, captured_at, source_file, line_no, data.text AS text, unnest({_ROW_TOKENS}) AS term
+          FROM posts),
+  m AS (SELECT tok.*, rt.rule_id, rt.tag FROM tok JOIN rt ON tok.term = rt.term)
+SELECT post_id,
+       arg_min(captured_at, (captured_at, source_file, line_no)) AS captured_at,
+       arg_min(text, (captured_at, source_file, line_no)) AS text,
+       list_sort(list_distinct(list(rule_id))) AS rule_ids,
+       coalesce(list_sort(list_distinct(list(tag) FILTER (WHERE tag IS NOT NULL))), CAST([] AS VARCHAR[])) AS tags
+FROM m GROUP BY post_id
+"""
+
+SAMPLE_POSTS_SQL = """
+SELECT post_id, bucket FROM (
+  SELECT post_id, CAST(('0x' || substr(md5(CAST(post_id AS VARCHAR)), 1, 8))::BIGINT % 10000 AS INTEGER) AS bucket
+  FROM posts)
+WHERE bucket < 100
+"""
+
+LATE_POSTS_SQL = """
+SELECT post_id, source_file, created_at, captured_at,
+       CAST(floor((epoch_us(captured_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM (SELECT post_id, source_file, TRY_CAST(data.created_at AS TIMESTAMPTZ) AS created_at, captured_at FROM posts)
+WHERE created_at IS NOT NULL AND epoch_us(captured_at) - epoch_us(created_at) > 60000000
+"""
+
+HOURLY_POST_VOLUME_SQL = """
+SELECT date_trunc('hour', timezone('UTC', TRY_CAST(data.created_at AS TIMESTAMPTZ))) AS hour,
+       data.lang AS lang, count(DISTINCT post_id) AS posts
+FROM posts WHERE TRY_CAST(data.created_at AS TIMESTAMPTZ) IS NOT NULL GROUP BY 1, 2
+"""
+
+DEDUPE_POSTS_SQL = """
+SELECT post_id,
+       arg_min(captured_at, (captured_at, source_file, line_no)) AS captured_at,
+       arg_min(source_file, (captured_at, source_file, line_no)) AS source_file,
+       arg_min(line_no, (captured_at, source_file, line_no)) AS line_no,
+       arg_min(data.text, (captured_at, source_file, line_no)) AS text,
+       count(*) AS copies
+FROM posts GROUP BY post_id
+"""
