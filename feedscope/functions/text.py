@@ -23,8 +23,10 @@ RULE_TOKEN = "#?" + WORD_UNICODE + "+"
 HANDLE = "@" + WORD_ASCII + "+"
 # The whole-text mention rule: the last handle followed by white space, on a text whose
 # parts before the handle and after the white space hold no line break.
+# The handle, the white space and the tail are matched possessively: none of them can
+# give characters back to a later part, which keeps the scan linear.
 WHOLE_TEXT_MENTION = (
-    r"\A[^" + LINE_BREAK + r"]*(" + HANDLE + ")" + ASCII_SPACE + r"+[^" + LINE_BREAK + r"]*\z"
+    r"\A[^" + LINE_BREAK + r"]*(@" + WORD_ASCII + "++)" + ASCII_SPACE + r"++[^" + LINE_BREAK + r"]*+\z"
 )
 RETWEET_PREFIX = r"\A" + ASCII_SPACE + r"*RT @(" + WORD_ASCII + r"+):"
 
@@ -81,6 +83,12 @@ def whole_text_mention(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(_col(text), WHOLE_TEXT_MENTION, 1), F.lit(""))
 
 
+def whole_text_mention_list(text: Column | str) -> Column:
+    """The whole-text mention as an array of zero or one handle; exploding it filters
+    and extracts with a single regex evaluation per row."""
+    return F.regexp_extract_all(_col(text), F.lit(WHOLE_TEXT_MENTION), 1)
+
+
 def mention_handles(text: Column | str) -> Column:
     """Every '@' + ASCII word run in the text, left to right, case kept."""
     return F.regexp_extract_all(_col(text), F.lit(HANDLE), 0)
@@ -91,6 +99,11 @@ def retweet_source(text: Column | str) -> Column:
     return F.lower(F.nullif(F.regexp_extract(_col(text), RETWEET_PREFIX, 1), F.lit("")))
 
 
+def retweet_source_list(text: Column | str) -> Column:
+    """The retweet-prefix handle as an array of zero or one element (not lower-cased)."""
+    return F.regexp_extract_all(_col(text), F.lit(RETWEET_PREFIX), 1)
+
+
 def term_occurrences(text: Column | str, term: str) -> Column:
     """How many single-space tokens equal ``term`` exactly (0 for a null text)."""
     return F.coalesce(

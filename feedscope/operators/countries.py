@@ -25,6 +25,19 @@ def _regex_literal(s: str) -> str:
     return "".join(ch if ch.isalnum() or ch == " " or not ch.isascii() else "\\" + ch for ch in s)
 
 
+def _alternation(names: list[str]) -> str:
+    """Names grouped by first character, longest first inside each group, so the regex
+    engine tries one group per word start instead of every name."""
+    groups: dict[str, list[str]] = {}
+    for n in names:
+        groups.setdefault(n[0], []).append(n[1:])
+    parts = []
+    for first in sorted(groups):
+        rests = sorted(groups[first], key=lambda r: (-len(r), r))
+        parts.append(_regex_literal(first) + "(?:" + "|".join(_regex_literal(r) for r in rests) + ")")
+    return "(?:" + "|".join(parts) + ")"
+
+
 def country_names(countries: DataFrame) -> DataFrame:
     """(name, referenced): every lower-cased name and alternative name of each country."""
     alt = F.coalesce(F.col("alt_names"), F.array().cast("array<string>"))
@@ -50,9 +63,7 @@ def mentioned_countries(countries: DataFrame) -> Column:
     for r in rows:
         by_name.setdefault(r["name"], []).append(r["referenced"])
     names = sorted(by_name, key=lambda n: (-len(n), n))
-    pattern = (
-        "(?<!" + WORD + ")(?:" + "|".join(_regex_literal(n) for n in names) + ")(?!" + WORD + ")"
-    )
+    pattern = "(?<!" + WORD + ")" + _alternation(names) + "(?!" + WORD + ")"
     lookup = F.create_map(
         *[x for n in names for x in (F.lit(n), F.array(*[F.lit(c) for c in sorted(set(by_name[n]))]))]
     )

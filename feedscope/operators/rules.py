@@ -75,13 +75,21 @@ def rule_row_counts(posts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rows_matching_tag(posts: DataFrame, rules: DataFrame, tag: str) -> DataFrame:
-    """Stored rows (all columns) that match at least one rule carrying ``tag``.
+    """Stored rows (all columns) that match at least one rule carrying ``tag``;
+    repeated rows stay.
 
-    Matching yields the row identity; a semi join brings back the full rows, so each
-    stored row appears once however many rules it matches (repeated rows stay).
+    With a bounded rule set this is a filter inside each row (its tokens overlap the
+    tag's terms): one scan, no shuffle. Otherwise matching yields row identities and a
+    semi join brings back the rows.
     """
-    tagged = rules.filter(F.col("tag") == tag)
-    ids = match_rules(posts, tagged, ["source_file", "line_no", "post_id"]).select(
+    tagged = rule_terms(rules.filter(F.col("tag") == tag))
+    term_rows = collect_bounded(tagged.select("term").distinct())
+    if term_rows is not None:
+        if not term_rows:
+            return posts.filter(F.lit(False))
+        wanted = F.array(*[F.lit(r["term"]) for r in sorted(term_rows, key=lambda r: r["term"])])
+        return posts.filter(F.coalesce(F.arrays_overlap(rule_tokens("data.text"), wanted), F.lit(False)))
+    ids = match_rules(posts, rules.filter(F.col("tag") == tag), ["source_file", "line_no", "post_id"]).select(
         "source_file", "line_no", "post_id"
     ).distinct()
     return posts.join(ids, ["source_file", "line_no", "post_id"], "left_semi")

@@ -14,11 +14,11 @@ from feedscope.functions.text import (
     hashtags,
     mention_handles,
     raw_hashtags,
-    retweet_source,
+    retweet_source_list,
     space_tokens,
     term_occurrences,
     whitespace_tokens,
-    whole_text_mention,
+    whole_text_mention_list,
 )
 from feedscope.functions.time import iso_instant, utc_date
 
@@ -102,19 +102,12 @@ def terms_by_country(posts: DataFrame, terms=TERMS) -> DataFrame:
 
 def post_mentions(posts: DataFrame) -> DataFrame:
     """At most one handle per row, by the whole-text mention rule."""
-    return posts.select("post_id", whole_text_mention(TEXT).alias("handle")).filter(
-        F.col("handle").isNotNull()
-    )
+    return posts.select("post_id", F.explode(whole_text_mention_list(TEXT)).alias("handle"))
 
 
 def mention_totals(posts: DataFrame) -> DataFrame:
     """Rows per handle under the whole-text rule (a running total on a stream)."""
-    return (
-        posts.select(whole_text_mention(TEXT).alias("value"))
-        .filter(F.col("value").isNotNull())
-        .groupBy("value")
-        .count()
-    )
+    return posts.select(F.explode(whole_text_mention_list(TEXT)).alias("value")).groupBy("value").count()
 
 
 def all_mentions_counts(posts: DataFrame) -> DataFrame:
@@ -125,9 +118,8 @@ def all_mentions_counts(posts: DataFrame) -> DataFrame:
 def retweet_source_counts(posts: DataFrame) -> DataFrame:
     """Distinct posts resharing each handle, from the 'RT @handle:' prefix."""
     return (
-        posts.select("post_id", retweet_source(TEXT).alias("handle"))
-        .filter(F.col("handle").isNotNull())
-        .groupBy("handle")
+        posts.select("post_id", F.explode(retweet_source_list(TEXT)).alias("h"))
+        .groupBy(F.lower("h").alias("handle"))
         .agg(F.count_distinct("post_id").alias("retweets"))
     )
 
