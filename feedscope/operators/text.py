@@ -171,20 +171,27 @@ def hashtag_trends_by_day(posts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_hashtags_by_day(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct hashtags per creation day; the sketches merge
-    map-side, so only one small sketch per day and partition is shuffled."""
+def _distinct_count(col: str, rsd: float | None):
+    """Exact distinct count (two-phase: de-duplicated map-side, then counted per group),
+    or a HyperLogLog++ sketch when ``rsd`` is given. Spark's sketch can miss by several
+    percent at a few dozen values, so exact counting is the default."""
+    return F.count_distinct(col) if rsd is None else F.approx_count_distinct(col, rsd)
+
+
+def approx_distinct_hashtags_by_day(posts: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct hashtags per creation day (UTC)."""
     return (
         _created_day_hashtags(posts)
         .select("day", F.explode("tags").alias("hashtag"))
         .groupBy("day")
-        .agg(F.approx_count_distinct("hashtag", rsd).alias("hashtags"))
+        .agg(_distinct_count("hashtag", rsd).alias("hashtags"))
     )
 
 
-def approx_distinct_authors_by_language(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_authors_by_language(posts: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct authors per language (null language its own group)."""
     return posts.groupBy(F.col("data.lang").alias("lang")).agg(
-        F.approx_count_distinct("author_id", rsd).alias("authors")
+        _distinct_count("author_id", rsd).alias("authors")
     )
 
 
