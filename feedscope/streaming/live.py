@@ -101,7 +101,7 @@ def live_rule_match_counts(spark: SparkSession, data_dir: str, work_dir: str | N
     return _keyed_job(counts, spark, work, ["rule_id"], "rule_id bigint, tag string, rows bigint")
 
 
-def windowed_hashtag_counts(posts: DataFrame, lateness: str = "4 days") -> DataFrame:
+def windowed_hashtag_counts(posts: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Hourly counts of rows per hashtag by creation time, with a lateness bound."""
     created = iso_instant("data.created_at")
     rows = posts.select(created.alias("created"), F.array_distinct(hashtags("data.text")).alias("tags"))
@@ -116,7 +116,7 @@ def windowed_hashtag_counts(posts: DataFrame, lateness: str = "4 days") -> DataF
 
 def windowed_hashtag_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                    max_files_per_trigger: int | None = None,
-                                   lateness: str = "4 days") -> DataFrame:
+                                   lateness: str = "30 days") -> DataFrame:
     """Hourly hashtag counts by creation time, maintained as posts stream in; rows up to
     ``lateness`` behind the newest event time still count."""
     work = _work(spark, "windowed_hashtags", work_dir)
