@@ -65,7 +65,20 @@ def elements(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_accounts(snapshots: DataFrame) -> DataFrame:
+def unpivot_accounts(snapshots: DataFrame, width: int | None = None) -> DataFrame:
+    """One row per account element. With ``width``, exactly positions 1..width of every
+    snapshot instead: short arrays give all-null rows, elements beyond are left out."""
+    if width is not None:
+        positions = F.sequence(F.lit(1), F.lit(width))
+        rows = snapshots.select("snapshot_file", "captured_at", "data",
+                                F.explode(positions).alias("position"))
+        el = F.try_element_at("data", F.col("position"))
+        return rows.select(
+            "snapshot_file", "captured_at", F.col("position").cast("int"),
+            el.getField("username").alias("Username"),
+            el.getField("public_metrics").getField("followers_count").alias("Followers"),
+            el.getField("public_metrics").getField("tweet_count").alias("Tweet_count"),
+        )
     return elements(snapshots).select(
         "snapshot_file",
         "captured_at",

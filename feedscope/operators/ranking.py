@@ -1,0 +1,44 @@
+"""Generic counting, ordering and stacking helpers.
+
+Counts use ``groupBy().count()`` (partial then final hash aggregation, so hot keys are
+combined map-side). Ordered results always end with the remaining columns as ascending
+tie-breakers, so a limit applied afterwards returns a fixed set of rows.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def count_by(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows per key (or composite key); null is a group of its own."""
+    return df.groupBy(*keys).count()
+
+
+def _total_order(df: DataFrame, first: list[Column], used: set[str]) -> list[Column]:
+    rest = [F.asc_nulls_last(c) for c in df.columns if c not in used]
+    return first + rest
+
+
+def sort_descending(df: DataFrame, column: str) -> DataFrame:
+    """Descending by ``column`` (nulls last), ties broken by the other columns."""
+    return df.orderBy(*_total_order(df, [F.desc_nulls_last(column)], {column}))
+
+
+def sort_multi_key(df: DataFrame, *columns: str) -> DataFrame:
+    """Descending by each of ``columns`` in turn, then the others ascending."""
+    return df.orderBy(*_total_order(df, [F.desc_nulls_last(c) for c in columns], set(columns)))
+
+
+def top_n(df: DataFrame, n: int, *order: Column) -> DataFrame:
+    """The first ``n`` rows under ``order`` completed to a total order; Spark plans this
+    as a map-side top-k (``TakeOrderedAndProject``)."""
+    return df.orderBy(*order, *[F.asc_nulls_last(c) for c in df.columns]).limit(n)
+
+
+def union_results(*dfs: DataFrame) -> DataFrame:
+    """Stack results by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)

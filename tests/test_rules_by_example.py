@@ -158,3 +158,27 @@ def test_feed_line_outcomes(spark):
     got = [r["outcome"] for r in classify_lines(df).orderBy("line_no").collect()]
     assert got == ["blank", "blank", "blank", "landed", "no_post", "no_post", "no_post", "not_object",
                    "not_object", "not_object", "unparseable", "unparseable", "unparseable", "unparseable"]
+
+
+def test_unpivot_width_pads_and_cuts(spark):
+    def acc(i):
+        return {"id": str(i), "name": "n", "username": f"u{i}",
+                "public_metrics": {"followers_count": i, "following_count": 0, "tweet_count": i, "listed_count": 0}}
+    when = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    snaps = spark.createDataFrame([("f-1-0", when, [acc(1), acc(2)]),
+                                   ("f-2-0", when, [acc(i) for i in range(1, 6)])], SNAPSHOTS)
+    assert accounts.unpivot_accounts(snaps).count() == 7
+    padded = accounts.unpivot_accounts(snaps, width=4).collect()
+    assert len(padded) == 8
+    assert sum(1 for r in padded if r["Username"] is None) == 2
+
+
+def test_ranking_helpers_give_total_orders(spark):
+    from feedscope.operators.ranking import count_by, sort_descending, top_n, union_results
+
+    df = spark.createDataFrame([("b",), ("a",), ("a",), (None,), ("c",)], "k string")
+    counts = count_by(df, "k")
+    assert [tuple(r) for r in sort_descending(counts, "count").collect()] == [
+        ("a", 2), ("b", 1), ("c", 1), (None, 1)]
+    assert [r["k"] for r in top_n(counts, 2, F.desc("count")).collect()] == ["a", "b"]
+    assert union_results(counts, counts).count() == 8
