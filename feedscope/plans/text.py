@@ -182,19 +182,58 @@ FILTERED_FEED_SCHEMA = (
 )
 
 
-def capture_filtered_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          lines_per_file: int = 50) -> DataFrame:
-    """Re-create the filtered feed and land it as JSON-line files of at most
-    ``lines_per_file`` lines. Files become visible only when their task commits, and a
-    finished output (``_SUCCESS`` present) is never written again on a rerun."""
+def filtered_feed_writer(stream_rules: DataFrame, out: str, lines_per_file: int = 50):
+    """``foreachBatch`` function landing each micro-batch's newly matched posts.
+
+    Posts already landed by an earlier batch are skipped (anti join on post_id), and a
+    batch writes only to its own ``batch_id=N`` folder with overwrite, so a retried
+    batch replaces its own files and never duplicates a post.
+    """
     from feedscope.operators.stored import _fs
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        feed = filtered_feed(batch, stream_rules)
+        fs, hout, _ = _fs(spark, out)
+        if fs.exists(hout):
+            earlier = read_filtered_feed(spark, out, with_batch=True).filter(F.col("batch_id") < batch_id)
+            feed = feed.join(earlier.select("post_id"), "post_id", "left_anti")
+        feed.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).json(
+            f"{out}/batch_id={batch_id}"
+        )
+
+    return write
+
+
+def read_filtered_feed(spark: SparkSession, out: str, with_batch: bool = False) -> DataFrame:
+    df = spark.read.schema(FILTERED_FEED_SCHEMA + ", batch_id bigint").json(out)
+    return df if with_batch else df.drop("batch_id")
+
+
+def capture_filtered_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          lines_per_file: int = 50, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Re-create the filtered feed from posts read as a stream: posts matching any
+    stream rule land as JSON-line files of at most ``lines_per_file`` lines, tagged
+    with their rule ids and tags. Files appear only when their task commits, and the
+    checkpoint lets a stopped capture resume without writing a post twice."""
+    from feedscope.sources.tables import stream_table
+
     out = out_dir or job_dir(spark, "filtered_feed")
-    fs, hpath, jvm = _fs(spark, out)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
-        feed = filtered_feed(_posts(spark, data_dir), read_table(spark, data_dir, "stream_rules"))
-        feed.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).json(out)
-    return spark.read.schema(FILTERED_FEED_SCHEMA).json(out)
+    rules_df = read_table(spark, data_dir, "stream_rules", spread=False)
+    posts = stream_table(spark, data_dir, "posts", max_files_per_trigger)
+    query = (
+        posts.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
+        .foreachBatch(filtered_feed_writer(rules_df, f"{out}/feed", lines_per_file))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    from feedscope.operators.stored import _fs
+
+    fs, hfeed, _ = _fs(spark, f"{out}/feed")
+    if not fs.exists(hfeed):
+        return spark.createDataFrame([], FILTERED_FEED_SCHEMA)
+    return read_filtered_feed(spark, f"{out}/feed")
 
 
 # Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.

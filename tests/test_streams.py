@@ -95,3 +95,14 @@ def test_stream_equals_batch_after_restart(spark, split_tables, case, tmp_path):
     got = _restart(spark, job, split_tables, table, str(tmp_path / "work"))
     want = _batch_expected(spark, name, split_tables[1])
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_filtered_feed_capture_resumes_without_rewriting(spark, split_tables, tmp_path):
+    root, full, held = split_tables
+    out = str(tmp_path / "capture")
+    text.capture_filtered_feed(spark, root, out_dir=out, max_files_per_trigger=1)
+    held["posts"].coalesce(1).write.mode("append").parquet(f"{root}/posts.parquet")
+    got = text.capture_filtered_feed(spark, root, out_dir=out, max_files_per_trigger=1)
+    want = text.filtered_feed(spark.read.parquet(f"{full}/posts.parquet"),
+                              spark.read.parquet(f"{full}/stream_rules.parquet"))
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
