@@ -14,15 +14,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+# Tables whose rows carry text that per-row work (regexes, JSON parsing) runs over.
+TEXT_TABLES = ("posts", "feed_lines")
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool | None = None) -> DataFrame:
     """Batch read of one table; Parquet keeps column pruning and filter pushdown.
 
     A table stored as fewer splits than the cluster has cores (a small file with one
     row group) would run every per-row step in one task; such a scan is spread
     round-robin over ``defaultParallelism`` partitions. A large table already has
     more splits than cores and is left as it is, so no shuffle is added at scale.
+    By default only the text-bearing tables are spread; dimensions stay as read.
     """
     df = spark.read.parquet(table_path(root, name))
+    if spread is None:
+        spread = name in TEXT_TABLES
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
