@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +18,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep their intermediate tables, stream checkpoints and sinks below it, so
     they survive the loss of an executor and never land on a machine-local disk.
+    Where it is unset, a folder in the warehouse, which is shared as well, serves.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session (tests, local runs) has no shared folder to name;
-        # only there a private scratch folder stands in for it.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedscope-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
@@ -52,6 +41,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint root and read it back.
+
+    What follows then starts from files that outlive any executor.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
