@@ -5,12 +5,15 @@ is compared with others. Band buckets propose pairs in two steps. First each doc
 checked against one pivot, the smallest document of the bucket it shares most often. Then
 only documents whose buckets still hold several components are checked against the rest
 of those buckets. A group of copies so needs about as many checks as it has members, and
-no link that joins two groups is lost. Every link is confirmed on the full sets.
+no link that joins two groups is lost. Parity sketches rule out most of the rest without
+error, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ _draw = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 _BLOCK = 512
+_LONGS = 16  # of a sketch
 _SINGLE = np.uint64(0x5BD1E995)
 
 
@@ -98,6 +102,21 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _sketch(size: int):
+    """Each shingle flips one bit. Sketches differ in no more bits than sets in shingles."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift = np.uint64(64 - (64 * _LONGS).bit_length() + 1)
+        for batch in batches:
+            sets = shingle_sets(batch.column(1), size)
+            bits = [np.bincount((s >> shift).astype(np.int64), minlength=64 * _LONGS) & 1 for s in sets]
+            longs = [np.packbits(b.astype(bool)).view(np.int64) for b in bits]
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(longs, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "sketch"])
+
+    return sketch
+
+
 def _confirm(size: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,12 +195,19 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
         .where("n > 1")
         .select("bucket", "largest")
     )
-    placed = runtime.store(placed.join(mixed, "bucket"), "mixed-buckets")
-    others = placed.where("component != largest").select("bucket", F.col("id").alias("x"), F.col("component").alias("from"))
+    sketches = members.select("doc_id", "text").mapInArrow(_sketch(shingle), "id long, size long, sketch array<long>")
+    placed = runtime.store(placed.join(mixed, "bucket").join(sketches, "id"), "mixed-buckets")
+    others = placed.where("component != largest").select(
+        "bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "sketch"))
+    )
+    # Similar sets differ in so few shingles that their sketches can't differ in more bits.
+    bits = (F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("other_sketch", F.lit(k)))) for k in range(_LONGS))
+    close = reduce(add, bits) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
     pairs = (
         others.join(placed, "bucket")
-        .where("from != component and (component = largest or x < id)")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+        .where("other_component != component and (component = largest or other_id < id)")
+        .where(close)
+        .select(F.least("other_id", "id").alias("a"), F.greatest("other_id", "id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
