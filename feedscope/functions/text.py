@@ -107,5 +107,5 @@ def retweet_source_list(text: Column | str) -> Column:
 def term_occurrences(text: Column | str, term: str) -> Column:
     """How many single-space tokens equal ``term`` exactly (0 for a null text)."""
     return F.coalesce(
-        F.size(F.filter(space_tokens(text), lambda t: t == F.lit(term))), F.lit(0)
+        F.array_size(F.filter(space_tokens(text), lambda t: t == F.lit(term))), F.lit(0)
     )

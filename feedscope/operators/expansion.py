@@ -9,6 +9,8 @@ not grow with the number of rounds and nothing but a row count reaches the drive
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ def expand_hashtags(
     seed: str = "#america",
     min_posts: int = 5,
     min_share: float = 0.2,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """``post_tags`` holds distinct (post_id, hashtag) pairs. Returns one row per member:
     hashtag, round (0 for the seed) and support (co-occurring posts when it joined)."""
@@ -31,7 +32,7 @@ def expand_hashtags(
         [(seed, 0, None)], "hashtag string, round int, support bigint"
     )
     members = cut_lineage(members)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):  # the set only grows, so a round without news comes
         in_set = pairs.join(members.select("hashtag"), "hashtag", "left_semi").select("post_id").distinct()
         co = (
             pairs.join(in_set, "post_id", "left_semi")
@@ -49,6 +50,5 @@ def expand_hashtags(
         )
         joined = cut_lineage(joined)
         if joined.isEmpty():
-            break
+            return members
         members = cut_lineage(members.unionByName(joined))
-    return members

@@ -17,12 +17,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Append the published lines of files not landed before to the landing table at
+    """Append the published lines not landed before to the landing table at
     ``root``, partitioned by outcome and capture date, and return the whole table.
 
     Landed posts, quarantined lines (with their reason and raw text) and blank lines
-    go out in one write, so a file is either fully landed or not at all, and a rerun
-    skips every file already present.
+    go out in one write. A rerun adds the lines that are missing, also those of files
+    that an interrupted run left in part.
     """
     spark = lines.sparkSession
     classified = feeds.classify_lines(feeds.published(lines)).withColumn(
@@ -30,10 +30,10 @@ def land_lines(lines: DataFrame, root: str) -> DataFrame:
     )
     fs, hroot, _ = _fs(spark, root)
     if fs.exists(hroot):
-        done = spark.read.parquet(root).select("source_file").distinct()
-        classified = classified.join(done, "source_file", "left_anti")
+        done = spark.read.schema(classified.schema).parquet(root).select("source_file", "line_no")
+        classified = classified.join(done, ["source_file", "line_no"], "left_anti")
     classified.write.mode("append").partitionBy("outcome", "capture_date").parquet(root)
-    return spark.read.parquet(root)
+    return spark.read.schema(classified.schema).parquet(root)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +143,9 @@ WHERE NOT ends_with(source_file, '.tmp') AND outcome NOT IN ('blank', 'landed')
 FEED_FILE_STATS_SQL = f"""
 WITH {_CLASSIFIED}
 SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE outcome = 'blank') AS blank,
-       count(*) FILTER (WHERE outcome = 'landed') AS posts,
-       count(*) FILTER (WHERE outcome NOT IN ('blank', 'landed')) AS other,
+       count(CASE WHEN outcome = 'landed' THEN 1
+                  WHEN outcome = 'no_post' THEN nullif(json_type(line, '$.data.id') = 'VARCHAR', false)::INT END) AS posts,
+       count(*) - count(*) FILTER (WHERE outcome = 'blank') - posts AS other,
        NOT ends_with(source_file, '.tmp') AS published
 FROM c GROUP BY source_file
 """

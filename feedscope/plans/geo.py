@@ -109,17 +109,12 @@ def capture_day_posts(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY
     )
 
 
-def day_place_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
-                     store_dir: str | None = None, n: int = 20) -> DataFrame:
+def day_place_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, n: int = 20) -> DataFrame:
     """The leading places of geotagged posts captured on ``day`` (UTC)."""
-    from feedscope.functions.time import utc_date
-
-    path = store_dir or job_dir(spark, "geotagged_by_capture_date")
-    geo_rows = geo.geotagged(_posts(spark, data_dir)).select(
-        "post_id", "captured_at", "includes", utc_date("captured_at").alias("capture_date")
-    )
-    store_by_capture_date(geo_rows, path)
-    day_rows = spark.read.parquet(path).filter(F.col("capture_date") == F.lit(dt.date.fromisoformat(day)))
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    captured = F.col("captured_at")
+    posts = _posts(spark, data_dir).where((captured >= F.lit(start)) & (captured < F.lit(start + dt.timedelta(days=1))))
+    day_rows = geo.geotagged(posts)
     return geo.top_places(day_rows, n)
 
 

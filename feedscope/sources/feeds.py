@@ -39,17 +39,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The line is wrapped in brackets before parsing: a line holding exactly one JSON
     value parses to a one-element array, while trailing junk or a second value fails
-    or leaves a second element. One parse per line serves all fields.
+    or leaves a second element. A stray closing bracket could pass so, but not within
+    braces as well. The first parse serves all fields.
     """
     line = F.col("line")
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
     parsed = lines.select(
         "source_file", "line_no", "line",
         wrapped.alias("_w"),
+        braced.isNull().alias("_braced"),
     ).select(
         "source_file", "line_no", "line",
         _get(F.col("_w"), "$[0]", "variant").alias("_v"),
-        (F.col("_w").isNull() | _get(F.col("_w"), "$[1]", "variant").isNotNull()).alias("_bad"),
+        (F.col("_w").isNull() | _get(F.col("_w"), "$[1]", "variant").isNotNull() | F.col("_braced")).alias("_bad"),
     )
     v = F.col("_v")
     raw_id = F.variant_get(v, "$.data.id", "variant")
@@ -101,13 +104,19 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def feed_file_stats(lines: DataFrame) -> DataFrame:
-    """Health of every feed file, published or not: lines, blanks, posts and the rest."""
+    """Health of every feed file, published or not: lines, blanks, posts and the rest.
+
+    A line whose ``data.id`` is any string counts as a post, though only numeric ids land.
+    """
     c = classify_lines(lines)
+    post_id = F.variant_get(F.try_parse_json("line"), "$.data.id", "variant")
+    named = (F.col("outcome") == "no_post") & (F.schema_of_variant(post_id) == "STRING")
+    is_post = (F.col("outcome") == LANDED) | F.coalesce(named, F.lit(False))
     return c.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("outcome") == "blank").alias("blank"),
-        F.count_if(F.col("outcome") == LANDED).alias("posts"),
-        F.count_if(~F.col("outcome").isin("blank", LANDED)).alias("other"),
+        F.count_if(is_post).alias("posts"),
+        F.count_if((F.col("outcome") != "blank") & ~is_post).alias("other"),
         (~F.col("source_file").endswith(".tmp")).alias("published"),
     )
 

@@ -51,9 +51,10 @@ def test_filter_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<includes:struct<places:array<struct<id:string,country:string,full_name:string>>>>" in plan
 
 
-def test_day_report_reads_one_partition(spark, scratch_dir):
-    plan = _plan(geo.day_place_report(spark, _folder(), store_dir=os.path.join(scratch_dir, "by_day")))
-    assert "PartitionFilters: [isnotnull(capture_date" in plan and "= 2026-03-06" in plan
+def test_day_report_reads_one_day(spark):
+    plan = _plan(geo.day_place_report(spark, _folder()))
+    pushed = re.search(r"PushedFilters: \[.*", plan)[0]
+    assert "GreaterThanOrEqual(captured_at,2026-03-06" in pushed and "LessThan(captured_at,2026-03-07" in pushed
 
 
 def test_leaderboards_are_map_side_top_k(spark):

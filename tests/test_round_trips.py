@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedscope.plans import accounts, feeds, text
+from feedscope.sources.feeds import classify_lines, feed_file_stats
 from feedscope.sources.files import read_feed_text, read_post_json
 
 
@@ -48,6 +49,29 @@ def test_landing_again_adds_nothing(spark, scratch_dir):
     assert n1 == n2 > 0
 
 
+def test_landing_completes_files_that_are_there_in_part(spark, scratch_dir):
+    lines = spark.read.parquet(f"{_folder()}/feed_lines.parquet")
+    root = os.path.join(scratch_dir, "land")
+    feeds.land_lines(lines.where("line_no % 3 = 1"), root)
+    whole = feeds.land_feed_files(spark, _folder(), os.path.join(scratch_dir, "whole"))
+    assert feeds.land_feed_files(spark, _folder(), root).count() == whole.count() > 0
+
+
+def test_no_lines_land_as_an_empty_table(spark, scratch_dir):
+    lines = spark.read.parquet(f"{_folder()}/feed_lines.parquet").limit(0)
+    assert feeds.land_lines(lines, os.path.join(scratch_dir, "land")).count() == 0
+
+
+def test_stray_brackets_do_not_land_and_any_string_id_is_a_post(spark):
+    # Lines made up for this test.
+    made = ['{"data":{"id":"4"}}', '{"data":{"id":"4"}}] junk', '{"data":{"id":"4"}}]', '{"data":{"id":"4"}}}', '{"data":{"id":"1a"}}', ""]
+    lines = spark.createDataFrame([("sample-1772409600000-1", k, t) for k, t in enumerate(made)], "source_file string, line_no int, line string")
+    outcomes = [r.outcome for r in classify_lines(lines).orderBy("line_no").collect()]
+    assert outcomes == ["landed", "unparseable", "unparseable", "unparseable", "no_post", "blank"]
+    stats = feed_file_stats(lines).first()
+    assert (stats.lines, stats.blank, stats.posts, stats.other) == (6, 1, 2, 3)
+
+
 def test_merges_are_idempotent(spark, scratch_dir):
     root = os.path.join(scratch_dir, "posts")
     a = Counter(map(tuple, feeds.merge_posts(spark, _folder(), root).collect()))
