@@ -110,10 +110,14 @@ def observations(snapshots: DataFrame) -> DataFrame:
     element from the smallest snapshot_file, then the earliest position, wins. The
     choice is a ``min`` over a struct, so it combines map-side before the shuffle.
     """
-    el = elements(snapshots).filter(F.col("id").isNotNull())
+    return first_observations(elements(snapshots).filter(F.col("id").isNotNull()))
+
+
+def first_observations(rows: DataFrame) -> DataFrame:
+    """Of account elements with an id, the one that counts for each (id, captured_at)."""
     best = F.min(F.struct("snapshot_file", *_PAYLOAD)).alias("b")
     return (
-        el.groupBy("id", "captured_at")
+        rows.groupBy("id", "captured_at")
         .agg(best)
         .select("id", "captured_at", "b.snapshot_file", *[f"b.{c}" for c in _PAYLOAD])
     )

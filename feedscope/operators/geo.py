@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.places import first_place, is_geotagged, place_at, region
-from feedscope.functions.time import iso_weekday, utc_date
+from feedscope.functions.time import iso_weekday
 from feedscope.runtime import broadcast_if_small
 
 
@@ -228,5 +228,23 @@ def top_places_by_weekday(posts: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def capture_date_of(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("capture_date", utc_date("captured_at"))
+def place_region_counts(posts: DataFrame) -> DataFrame:
+    """Geotagged rows by the region of their first place, ranked over all countries."""
+    counts = geotagged(posts).groupBy(region(first_place("full_name")).alias("region")).count()
+    ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("count"))).cast("int"))
+    return ranked.orderBy(F.desc("count"), F.asc_nulls_last("region"))
+
+
+def author_home_countries(posts: DataFrame) -> DataFrame:
+    """The country most of an author's located posts come from (ties: the first by name)."""
+    located = posts.select("author_id", "post_id", first_place("country").alias("country")).filter("country != ''")
+    by_post = located.groupBy("author_id", "post_id").agg(F.collect_set("country").alias("countries"))
+    by_country = (
+        by_post.select("author_id", F.posexplode("countries").alias("nth", "country"))
+        .groupBy("author_id", "country")
+        .agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("nth") == 0).alias("located"))
+    )
+    home = F.min(F.struct((-F.col("posts")).alias("order"), "country", "posts")).alias("home")
+    return by_country.groupBy("author_id").agg(home, F.sum("located").alias("located_posts")).select(
+        "author_id", F.col("home.country").alias("home_country"), F.col("home.posts").alias("home_posts"), "located_posts"
+    )

@@ -28,24 +28,11 @@ def rule_terms(rules: DataFrame) -> DataFrame:
 def match_rules(posts: DataFrame, rules: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per (post row, matching rule): the ``keep`` columns plus rule_id and tag.
 
-    The rule set is a small fixed dimension. When its distinct terms fit the collect
-    bound, each row's tokens are intersected with the term list inside the row, so only
-    the matching tokens are exploded and joined to the broadcast rules. Otherwise every
-    distinct token is exploded and joined with a shuffle join.
+    Each distinct token of a row is looked up in the rules, which Spark broadcasts while
+    they are small and shuffles otherwise.
     """
-    keep = keep or ["post_id"]
-    terms = rule_terms(rules)
-    tokens = F.array_distinct(rule_tokens("data.text"))
-    term_rows = collect_bounded(terms.select("term").distinct())
-    if term_rows is not None:
-        if not term_rows:
-            return posts.select(*keep, F.lit(None).cast("bigint").alias("rule_id"),
-                                F.lit(None).cast("string").alias("tag")).filter(F.lit(False))
-        wanted = F.array(*[F.lit(r["term"]) for r in sorted(term_rows, key=lambda r: r["term"])])
-        hits = posts.select(*keep, F.explode(F.array_intersect(tokens, wanted)).alias("term"))
-        return hits.join(F.broadcast(terms.select("term", "rule_id", "tag")), "term").drop("term")
-    hits = posts.select(*keep, F.explode(tokens).alias("term"))
-    return hits.join(terms.select("term", "rule_id", "tag"), "term").drop("term")
+    hits = posts.select(*(keep or ["post_id"]), F.explode(F.array_distinct(rule_tokens("data.text"))).alias("term"))
+    return hits.join(rule_terms(rules).select("term", "rule_id", "tag"), "term").drop("term")
 
 
 def posts_matching_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.operators import accounts
+from feedscope.functions.time import utc_date
+from feedscope.operators import accounts, followers
 from feedscope.operators.stored import append_new_keys, merge_latest
 from feedscope.runtime import job_dir
 from feedscope.sources.tables import read_table
@@ -84,8 +85,9 @@ def land_account_snapshots(spark: SparkSession, data_dir: str, history_dir: str
     """Append the account history, partitioned by capture date: one row per account id
     and capture time. Rows already stored are skipped, so a rerun adds nothing."""
     root = history_dir or job_dir(spark, "account_history")
-    history = accounts.landed_history(_snaps(spark, data_dir))
-    stored = append_new_keys(history, root, ["id", "captured_at"], ["capture_date"])
+    snapshots = _snaps(spark, data_dir)
+    dates = snapshots.select(utc_date("captured_at").alias("capture_date"))
+    stored = append_new_keys(accounts.landed_history(snapshots), root, ["id", "captured_at"], "capture_date", dates)
     return stored.select(
         "id", "captured_at", "capture_date", "snapshot_file", "position", "username", "name",
         *accounts.METRICS,
@@ -122,6 +124,25 @@ def merge_latest_account_metrics(spark: SparkSession, data_dir: str, table_dir:
     return merged.select("id", "username", "name", *accounts.METRICS, "captured_at")
 
 
+def followers_around_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower counts of watched authors before and after each of their posts."""
+    return followers.followers_around_posts(
+        read_table(spark, data_dir, "posts"), accounts.observations(_snaps(spark, data_dir))
+    )
+
+
+def follower_growth_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower change of watched accounts by the languages they post in."""
+    return followers.follower_growth_by_language(
+        read_table(spark, data_dir, "posts"), accounts.observations(_snaps(spark, data_dir))
+    )
+
+
+def handle_reshare_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which authors reshare each watched account, and how often."""
+    return followers.handle_reshare_network(read_table(spark, data_dir, "posts"), _snaps(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
 _ELEMENTS = """
   el AS (SELECT snapshot_file, captured_at, CAST(generate_subscripts(data, 1) AS INTEGER) AS position,
@@ -276,3 +297,41 @@ SELECT username AS Username, followers_count AS Followers, tweet_count AS Tweet_
 FROM r WHERE rn = 1
 ORDER BY Followers DESC NULLS LAST, Tweet_count DESC NULLS LAST, Username ASC NULLS LAST, captured_at LIMIT 100
 """
+
+_CREATED = "timezone('UTC', TRY_CAST(data.created_at AS TIMESTAMPTZ))"
+
+FOLLOWERS_AROUND_POSTS_SQL = f"""
+WITH {_OBSERVATIONS},
+  s AS (SELECT id, timezone('UTC', captured_at) AS seen, followers_count FROM o WHERE followers_count IS NOT NULL),
+  p AS (SELECT post_id, author_id, {_CREATED} AS created, TRY_CAST(data.created_at AS TIMESTAMPTZ) AS created_at,
+               row_number() OVER (PARTITION BY post_id ORDER BY captured_at, source_file, line_no) AS nth FROM posts)
+SELECT post_id, author_id, any_value(created_at) AS created_at,
+       arg_max(followers_count, seen) FILTER (WHERE seen <= created) AS followers_before,
+       arg_min(followers_count, seen) FILTER (WHERE seen > created) AS followers_after,
+       followers_after - followers_before AS change
+FROM p JOIN s ON id = author_id WHERE nth = 1 AND created IS NOT NULL GROUP BY post_id, author_id
+"""
+
+FOLLOWER_GROWTH_BY_LANGUAGE_SQL = f"""
+WITH {_OBSERVATIONS},
+  i AS (SELECT id, timezone('UTC', captured_at) AS seen, followers_count - lag(followers_count) OVER w AS change,
+               lag(timezone('UTC', captured_at)) OVER w AS before FROM o WINDOW w AS (PARTITION BY id ORDER BY captured_at)),
+  r AS (SELECT data.lang AS lang, post_id, id, seen, change FROM posts
+        JOIN i ON id = author_id AND {_CREATED} > before AND {_CREATED} <= seen WHERE change IS NOT NULL),
+  m AS (SELECT lang, count(DISTINCT id) AS accounts, count(*) AS intervals, avg(change) AS mean_follower_change
+        FROM (SELECT DISTINCT lang, id, seen, change FROM r) GROUP BY lang)
+SELECT m.lang, (SELECT count(DISTINCT post_id) FROM r WHERE r.lang IS NOT DISTINCT FROM m.lang) AS posts,
+       accounts, intervals, mean_follower_change
+FROM m
+"""
+
+HANDLE_RESHARE_NETWORK_SQL = rf"""
+WITH {_ELEMENTS},
+  h AS (SELECT DISTINCT id, lower(username) AS handle FROM e WHERE id IS NOT NULL),
+  r AS (SELECT post_id, author_id,
+               lower(regexp_extract(data.text, '^[ \t\n\x0B\f\r]*RT @([A-Za-z0-9_]+):', 1)) AS handle FROM posts),
+  n AS (SELECT id, username, row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, snapshot_file, position) AS nth
+        FROM e)
+SELECT h.id AS account_id, n.username, author_id AS resharer_id, count(DISTINCT post_id) AS reshares
+FROM r JOIN h USING (handle) JOIN n ON n.id = h.id AND nth = 1 GROUP BY ALL
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.functions.time import file_time, utc_date
 from feedscope.operators import posts as post_ops
-from feedscope.operators.stored import _fs, merge_insert_only, read_current
+from feedscope.operators.stored import _fs, merge_insert_only, not_stored
 from feedscope.runtime import job_dir
 from feedscope.sources import feeds
 from feedscope.sources.tables import read_table, stream_table
@@ -20,18 +21,17 @@ def land_lines(lines: DataFrame, root: str) -> DataFrame:
     """Append the published lines not landed before to the landing table at
     ``root``, partitioned by outcome and capture date, and return the whole table.
 
-    Landed posts, quarantined lines (with their reason and raw text) and blank lines
-    go out in one write. A rerun adds the lines that are missing, also those of files
+    Landed posts and quarantined lines (with their reason and raw text) go out in one
+    write, in folders of their own; blank keep-alive lines are left out. A rerun adds the lines that are missing, also those of files
     that an interrupted run left in part.
     """
     spark = lines.sparkSession
-    classified = feeds.classify_lines(feeds.published(lines)).withColumn(
-        "line", F.when(F.col("outcome") != feeds.LANDED, F.col("line"))
-    )
+    classified = feeds.lines_to_store(lines)
     fs, hroot, _ = _fs(spark, root)
     if fs.exists(hroot):
-        done = spark.read.schema(classified.schema).parquet(root).select("source_file", "line_no")
-        classified = classified.join(done, ["source_file", "line_no"], "left_anti")
+        done = spark.read.schema(classified.schema).parquet(root)
+        dates = lines.select(utc_date(file_time("source_file")).alias("capture_date"))
+        classified = not_stored(classified, done, ["source_file", "line_no"], "capture_date", dates)
     classified.write.mode("append").partitionBy("outcome", "capture_date").parquet(root)
     return spark.read.schema(classified.schema).parquet(root)
 
@@ -40,10 +40,6 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.landed_posts(spark.read.parquet(root))
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.quarantined_lines(spark.read.parquet(root))
-
-
 def land_feed_files(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Typed post table from the raw lines of published feed files (one row per post
     line, capture time from the file name), written partitioned by capture date."""
@@ -117,8 +113,8 @@ def merge_posts(spark: SparkSession, data_dir: str, table_dir: str | None = None
     second = post_ops.earliest_rows(landed, ["author_id", "text", "lang"])
     cols = ["post_id", *MERGE_COLUMNS]
     merge_insert_only(f"{root}/table", first.select(*cols).withColumn("batch", F.lit(1)), "post_id")
-    merge_insert_only(f"{root}/table", second.select(*cols).withColumn("batch", F.lit(2)), "post_id")
-    return read_current(spark, f"{root}/table").select(*cols, "batch")
+    merged = merge_insert_only(f"{root}/table", second.select(*cols).withColumn("batch", F.lit(2)), "post_id")
+    return merged.select(*cols, "batch")
 
 
 # Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.

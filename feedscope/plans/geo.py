@@ -118,6 +118,16 @@ def day_place_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
     return geo.top_places(day_rows, n)
 
 
+def place_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States, cities and other regions by their geotagged posts."""
+    return geo.place_region_counts(_posts(spark, data_dir))
+
+
+def author_home_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each author posts from most, to tell residents from visitors."""
+    return geo.author_home_countries(_posts(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
 COUNTRY_COUNTS_SQL = """
 SELECT includes.places[1].country AS Country, count(*) AS count
@@ -204,14 +214,30 @@ SELECT CASE
 FROM r GROUP BY 1
 """
 
-PLACE_REGIONS_SQL = r"""
-SELECT place_id, full_name,
-  CASE
+_REGION = r"""CASE
     WHEN regexp_matches(full_name, ',[ \t\n\x0B\f\r][A-Za-z0-9_]')
       THEN regexp_extract(full_name, '^(?s:.*),[ \t\n\x0B\f\r]([A-Za-z0-9_](?s:.*))$', 1)
     WHEN regexp_matches(full_name, '^[A-Za-z0-9_]') THEN full_name
-  END AS region
-FROM places
+  END"""
+
+PLACE_REGIONS_SQL = f"SELECT place_id, full_name, {_REGION} AS region FROM places"
+
+PLACE_REGION_COUNTS_SQL = f"""
+SELECT region, count(*) AS count, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM (SELECT {_REGION} AS region
+      FROM (SELECT includes.places[1].full_name AS full_name FROM posts WHERE includes.places IS NOT NULL))
+GROUP BY region
+"""
+
+AUTHOR_HOME_COUNTRIES_SQL = """
+WITH l AS (SELECT DISTINCT author_id, post_id, includes.places[1].country AS country FROM posts
+           WHERE includes.places[1].country <> ''),
+  c AS (SELECT author_id, country, count(*) AS posts,
+               row_number() OVER (PARTITION BY author_id ORDER BY count(*) DESC, country) AS nth
+        FROM l GROUP BY author_id, country),
+  a AS (SELECT author_id, count(DISTINCT post_id) AS located_posts FROM l GROUP BY 1)
+SELECT c.author_id, country AS home_country, posts AS home_posts, located_posts
+FROM c JOIN a ON c.author_id IS NOT DISTINCT FROM a.author_id WHERE nth = 1
 """
 
 TOP_PLACES_BY_WEEKDAY_SQL = """

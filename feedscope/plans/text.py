@@ -9,8 +9,9 @@ from feedscope.functions.places import first_place, is_geotagged
 from feedscope.functions.text import term_occurrences
 from feedscope.operators import countries, posts as post_ops, rules, text
 from feedscope.operators.expansion import expand_hashtags
+from feedscope.operators.stored import complete_folders
 from feedscope.runtime import job_dir
-from feedscope.sources.tables import read_table
+from feedscope.sources.tables import read_table, stream_table
 
 SOCCER_TERMS = ("fútbol", "soccer")  # 'fútbol' with precomposed ú
 
@@ -165,49 +166,60 @@ def dedupe_posts(spark: SparkSession, data_dir: str, table_dir: str | None = Non
 def filtered_feed(posts: DataFrame, stream_rules: DataFrame) -> DataFrame:
     """Posts matching any rule: one row per post_id from its earliest stored row, with
     the distinct matching rule ids and non-null tags, both ascending."""
+    return _matched_posts(posts, stream_rules).drop("source_file", "line_no")
+
+
+def _matched_posts(posts: DataFrame, stream_rules: DataFrame) -> DataFrame:
     matched = rules.match_rules(
         posts.withColumn("text", F.col("data.text")),
         stream_rules,
         ["post_id", "captured_at", "source_file", "line_no", "text"],
     )
+    return _earliest_match(matched.withColumns({"rule_ids": F.array("rule_id"), "tags": F.array("tag")}))
+
+
+def _earliest_match(matched: DataFrame) -> DataFrame:
+    """One row per post: its earliest matched copy, with the rules and tags of all copies."""
+    def all_of(name: str):
+        return F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_set(name))))).alias(name)
+
     return matched.groupBy("post_id").agg(
-        F.min(F.struct("captured_at", "source_file", "line_no", "text")).alias("b"),
-        F.array_sort(F.collect_set("rule_id")).alias("rule_ids"),
-        F.array_sort(F.collect_set("tag")).alias("tags"),
-    ).select("post_id", "b.captured_at", "b.text", "rule_ids", "tags")
+        F.min(F.struct("captured_at", "source_file", "line_no", "text")).alias("b"), all_of("rule_ids"), all_of("tags")
+    ).select("post_id", "b.*", "rule_ids", "tags")
 
 
 FILTERED_FEED_SCHEMA = (
-    "post_id bigint, captured_at timestamp, text string, rule_ids array<bigint>, tags array<string>"
+    "post_id bigint, captured_at timestamp, source_file string, line_no int, text string, "
+    "rule_ids array<bigint>, tags array<string>"
 )
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def filtered_feed_writer(stream_rules: DataFrame, out: str, lines_per_file: int = 50):
-    """``foreachBatch`` function landing each micro-batch's newly matched posts.
+    """``foreachBatch`` function landing the matched posts of each micro-batch.
 
-    Posts already landed by an earlier batch are skipped (anti join on post_id), and a
-    batch writes only to its own ``batch_id=N`` folder with overwrite, so a retried
-    batch replaces its own files and never duplicates a post.
+    A batch writes only to its own ``batch-N`` folder with overwrite, so a retried batch
+    replaces its own files. Earlier output is not read: a post that is delivered again in
+    a later batch is settled by ``read_filtered_feed``.
     """
-    from feedscope.operators.stored import _fs
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        feed = filtered_feed(batch, stream_rules)
-        fs, hout, _ = _fs(spark, out)
-        if fs.exists(hout):
-            earlier = read_filtered_feed(spark, out, with_batch=True).filter(F.col("batch_id") < batch_id)
-            feed = feed.join(earlier.select("post_id"), "post_id", "left_anti")
-        feed.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).json(
-            f"{out}/batch_id={batch_id}"
-        )
+        _matched_posts(batch, stream_rules).write.mode("overwrite").options(**_TIMES).option(
+            "maxRecordsPerFile", lines_per_file
+        ).json(f"{out}/batch-{batch_id}")
 
     return write
 
 
-def read_filtered_feed(spark: SparkSession, out: str, with_batch: bool = False) -> DataFrame:
-    df = spark.read.schema(FILTERED_FEED_SCHEMA + ", batch_id bigint").json(out)
-    return df if with_batch else df.drop("batch_id")
+def read_filtered_feed(spark: SparkSession, out: str) -> DataFrame:
+    """The landed feed, one row per post from its earliest capture, whatever order its
+    copies arrived in."""
+    paths = [f"{out}/batch-{n}" for n in complete_folders(spark, out, "batch-")]
+    if not paths:
+        landed = spark.createDataFrame([], FILTERED_FEED_SCHEMA)
+    else:
+        landed = spark.read.schema(FILTERED_FEED_SCHEMA).options(**_TIMES).json(paths)
+    return _earliest_match(landed).drop("source_file", "line_no")
 
 
 def capture_filtered_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -215,11 +227,9 @@ def capture_filtered_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Re-create the filtered feed from posts read as a stream: posts matching any
     stream rule land as JSON-line files of at most ``lines_per_file`` lines, tagged
     with their rule ids and tags. Files appear only when their task commits, and the
-    checkpoint lets a stopped capture resume without writing a post twice."""
-    from feedscope.sources.tables import stream_table
-
+    checkpoint lets a stopped capture resume without writing a batch twice."""
     out = out_dir or job_dir(spark, "filtered_feed")
-    rules_df = read_table(spark, data_dir, "stream_rules", spread=False)
+    rules_df = read_table(spark, data_dir, "stream_rules")
     posts = stream_table(spark, data_dir, "posts", max_files_per_trigger)
     query = (
         posts.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
@@ -228,11 +238,6 @@ def capture_filtered_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
         .start()
     )
     query.awaitTermination()
-    from feedscope.operators.stored import _fs
-
-    fs, hfeed, _ = _fs(spark, f"{out}/feed")
-    if not fs.exists(hfeed):
-        return spark.createDataFrame([], FILTERED_FEED_SCHEMA)
     return read_filtered_feed(spark, f"{out}/feed")
 
 

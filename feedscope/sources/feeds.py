@@ -34,26 +34,29 @@ def _get(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every input line with its ``outcome`` and, for landed lines, the typed post fields.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with the parsed ``line`` as VARIANT ``_v`` and ``_bad``, true where it is
+    not exactly one JSON value.
 
     The line is wrapped in brackets before parsing: a line holding exactly one JSON
     value parses to a one-element array, while trailing junk or a second value fails
     or leaves a second element. A stray closing bracket could pass so, but not within
     braces as well. The first parse serves all fields.
     """
-    line = F.col("line")
+    line, columns = F.col("line"), lines.columns
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     braced = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
-    parsed = lines.select(
-        "source_file", "line_no", "line",
-        wrapped.alias("_w"),
-        braced.isNull().alias("_braced"),
-    ).select(
-        "source_file", "line_no", "line",
+    return lines.select(*columns, wrapped.alias("_w"), braced.isNull().alias("_braced")).select(
+        *columns,
         _get(F.col("_w"), "$[0]", "variant").alias("_v"),
         (F.col("_w").isNull() | _get(F.col("_w"), "$[1]", "variant").isNotNull() | F.col("_braced")).alias("_bad"),
     )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every input line with its ``outcome`` and, for landed lines, the typed post fields."""
+    line = F.col("line")
+    parsed = parse_lines(lines.select("source_file", "line_no", "line"))
     v = F.col("_v")
     raw_id = F.variant_get(v, "$.data.id", "variant")
     id_is_string = F.schema_of_variant(raw_id) == F.lit("STRING")
@@ -93,6 +96,13 @@ def published(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.col("source_file").endswith(".tmp"))
 
 
+def lines_to_store(lines: DataFrame) -> DataFrame:
+    """Classified lines of published files without blank ones; only quarantined lines keep
+    their raw text."""
+    kept = published(lines).filter(~F.col("line").rlike(BLANK))
+    return classify_lines(kept).withColumn("line", F.when(F.col("outcome") != LANDED, F.col("line")))
+
+
 def landed_posts(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("outcome") == LANDED).select(*LANDED_COLUMNS)
 

@@ -99,40 +99,8 @@ SNAPSHOTS = T.StructType(
     ]
 )
 
-# One JSON line of a post feed as the API sends it.
-RAW_POST_LINE = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField("id", T.StringType()),
-                    T.StructField("author_id", T.StringType()),
-                    T.StructField("text", T.StringType()),
-                    T.StructField("lang", T.StringType()),
-                    T.StructField("created_at", T.StringType()),
-                    T.StructField("geo", GEO),
-                    T.StructField("withheld", WITHHELD),
-                ]
-            ),
-        ),
-        T.StructField("includes", INCLUDES),
-        T.StructField(
-            "matching_rules",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("id", T.StringType()), T.StructField("tag", T.StringType())]
-                )
-            ),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-
 # One follower-lookup response file as the API sends it.
-RAW_SNAPSHOT = T.StructType(
-    [T.StructField("data", T.ArrayType(ACCOUNT)), T.StructField("_corrupt_record", T.StringType())]
-)
+RAW_SNAPSHOT = T.StructType([T.StructField("data", T.ArrayType(ACCOUNT))])
 
 WATCHLIST = T.StructType(
     [

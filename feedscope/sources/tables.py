@@ -1,10 +1,8 @@
 """Readers for a table directory, where table ``name`` is stored at ``<root>/<name>.parquet``
-(a single Parquet file or a folder of them)."""
+(a single Parquet file or a folder of them), with the declared schemas."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.sources.schemas import TABLE_SCHEMAS
@@ -14,32 +12,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry text that per-row work (regexes, JSON parsing) runs over.
-TEXT_TABLES = ("posts", "feed_lines")
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread: bool | None = None) -> DataFrame:
-    """Batch read of one table; Parquet keeps column pruning and filter pushdown.
-
-    A table stored as fewer splits than the cluster has cores (a small file with one
-    row group) would run every per-row step in one task; such a scan is spread
-    round-robin over ``defaultParallelism`` partitions. A large table already has
-    more splits than cores and is left as it is, so no shuffle is added at scale.
-    By default only the text-bearing tables are spread; dimensions stay as read.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    if spread is None:
-        spread = name in TEXT_TABLES
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
-
-
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:") :] if path.startswith("file:") else path
-    return "://" not in local and os.path.isfile(local)
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch read of one table; Parquet keeps column pruning and filter pushdown."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def stream_table(
@@ -48,15 +23,16 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read one table as a stream of its Parquet files, with the declared schema.
+    """Read one table as a stream of its Parquet files.
 
     A streaming file source watches a folder. When the table is a single file, the
     folder holding it is watched and a glob filter keeps only that file.
     """
-    path = table_path(root, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if _is_local_file(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
-    return reader.load(path)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).load(path.getParent().toString())
+    return reader.load(path.toString())

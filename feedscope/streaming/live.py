@@ -9,21 +9,19 @@ the same ``work_dir`` they resume from the checkpoint and count nothing twice.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import hashtags
-from feedscope.functions.time import iso_instant
+from feedscope.functions.time import iso_instant, utc_hour
 from feedscope.operators import accounts, geo, rules, text
 from feedscope.runtime import job_dir
 from feedscope.sources import feeds
+from feedscope.sources.files import read_post_json
 from feedscope.sources.tables import read_table, stream_table
-from feedscope.streaming import sinks, state
-
-# The per-account state function runs in Python workers; ship its module by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(state)
+from feedscope.streaming import sinks
 
 
 def _run(query) -> None:
@@ -66,20 +64,20 @@ def live_place_text(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return _append_job(geo.place_text(stream), spark, work)
 
 
-def _keyed_job(agg: DataFrame, spark: SparkSession, work: str, keys: list[str], schema: str,
-               mode: str = "update") -> DataFrame:
-    _run(sinks.start_keyed(agg, f"{work}/out", f"{work}/_checkpoint", mode))
-    return sinks.read_keyed(spark, f"{work}/out", keys, schema)
+def _totals_job(posts: DataFrame, totals: Callable[[DataFrame], DataFrame], work: str, keys: list[str],
+                schema: str, fold_every: int = sinks.FOLD_EVERY) -> DataFrame:
+    _run(sinks.start_totals(posts, totals, f"{work}/out", f"{work}/_checkpoint", keys, schema, fold_every))
+    return sinks.read_totals(posts.sparkSession, f"{work}/out", keys, schema)
 
 
 def live_country_language_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals of geotagged posts by first-place country and language; the full
-    totals are emitted after every micro-batch (complete mode)."""
+    totals are written after every micro-batch."""
     work = _work(spark, "country_language_totals", work_dir)
     stream = stream_table(spark, data_dir, "posts", max_files_per_trigger)
-    out = _keyed_job(geo.country_language_totals(stream), spark, work, ["Country", "Language"],
-                     "Country string, Language string, count bigint", mode="complete")
+    out = _totals_job(stream, geo.country_language_totals, work, ["Country", "Language"],
+                      "Country string, Language string, count bigint", fold_every=1)
     return out.orderBy(F.desc("count"))
 
 
@@ -88,7 +86,7 @@ def live_mention_totals(spark: SparkSession, data_dir: str, work_dir: str | None
     """Running totals of the handle each post yields under the whole-text rule."""
     work = _work(spark, "mention_totals", work_dir)
     stream = stream_table(spark, data_dir, "posts", max_files_per_trigger)
-    return _keyed_job(text.mention_totals(stream), spark, work, ["value"], "value string, count bigint")
+    return _totals_job(stream, text.mention_totals, work, ["value"], "value string, count bigint")
 
 
 def live_rule_match_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -97,64 +95,60 @@ def live_rule_match_counts(spark: SparkSession, data_dir: str, work_dir: str | N
     joined to the stream."""
     work = _work(spark, "rule_match_counts", work_dir)
     stream = stream_table(spark, data_dir, "posts", max_files_per_trigger)
-    counts = rules.rule_row_counts(stream, read_table(spark, data_dir, "stream_rules"))
-    return _keyed_job(counts, spark, work, ["rule_id"], "rule_id bigint, tag string, rows bigint")
+    stream_rules = read_table(spark, data_dir, "stream_rules")
+    return _totals_job(stream, lambda posts: rules.rule_row_counts(posts, stream_rules), work,
+                       ["rule_id", "tag"], "rule_id bigint, tag string, rows bigint")
 
 
-def windowed_hashtag_counts(posts: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Hourly counts of rows per hashtag by creation time, with a lateness bound."""
-    created = iso_instant("data.created_at")
-    rows = posts.select(created.alias("created"), F.array_distinct(hashtags("data.text")).alias("tags"))
-    rows = rows.filter(F.col("created").isNotNull()).withWatermark("created", lateness)
+def windowed_hashtag_counts(posts: DataFrame) -> DataFrame:
+    """Rows per hashtag and UTC hour of creation."""
+    rows = posts.select(utc_hour(iso_instant("data.created_at")).alias("window_start"),
+                        F.array_distinct(hashtags("data.text")).alias("tags"))
     return (
-        rows.select("created", F.explode("tags").alias("hashtag"))
-        .groupBy(F.window("created", "1 hour").alias("w"), "hashtag")
+        rows.filter(F.col("window_start").isNotNull())
+        .select("window_start", F.explode("tags").alias("hashtag"))
+        .groupBy("window_start", "hashtag")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("w.start").alias("window_start"), "hashtag", "rows")
     )
 
 
 def windowed_hashtag_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None,
-                                   lateness: str = "30 days") -> DataFrame:
-    """Hourly hashtag counts by creation time, maintained as posts stream in; rows up to
-    ``lateness`` behind the newest event time still count."""
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly hashtag counts by creation time, maintained as posts stream in; a row still
+    updates its hour however late it arrives."""
     work = _work(spark, "windowed_hashtags", work_dir)
     stream = stream_table(spark, data_dir, "posts", max_files_per_trigger)
-    return _keyed_job(windowed_hashtag_counts(stream, lateness), spark, work,
-                      ["window_start", "hashtag"], "window_start timestamp, hashtag string, rows bigint")
-
-
-def account_delta_stream(snapshots: DataFrame) -> DataFrame:
-    """Per-account deltas between consecutive snapshots, from a snapshot stream."""
-    obs = accounts.elements(snapshots).filter(F.col("id").isNotNull()).select(
-        "id", F.unix_micros("captured_at").alias("captured_micros"), "snapshot_file", "position",
-        "username", "tweet_count", "followers_count",
-    )
-    return obs.groupBy("id").applyInPandasWithState(
-        state.account_deltas, state.OUTPUT_SCHEMA, state.STATE_SCHEMA, "update", "NoTimeout"
-    )
+    return _totals_job(stream, windowed_hashtag_counts, work, ["window_start", "hashtag"],
+                       "window_start timestamp, hashtag string, rows bigint")
 
 
 def live_account_growth(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-account deltas maintained as snapshot files stream in, in any order."""
+    """Per-account deltas maintained as snapshot files stream in, in any order.
+
+    The stream appends what it sees of each account, and the deltas are taken over all
+    that is stored, so a late snapshot corrects the delta that follows it.
+    """
     work = _work(spark, "account_growth", work_dir)
-    stream = stream_table(spark, data_dir, "snapshots", max_files_per_trigger)
-    return _keyed_job(account_delta_stream(stream), spark, work, ["id", "captured_at"],
-                      state.OUTPUT_SCHEMA)
+    seen = accounts.elements(stream_table(spark, data_dir, "snapshots", max_files_per_trigger))
+    stored = _append_job(seen.filter(F.col("id").isNotNull()), spark, work)
+    return accounts.account_growth(accounts.first_observations(stored))
+
+
+def stream_posts_json(spark: SparkSession, folder: str, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed rows of raw post files that keep arriving in ``folder``, each file taken once."""
+    work = _work(spark, "posts_json", work_dir)
+    return _append_job(read_post_json(spark, folder, True, max_files_per_trigger), spark, work)
 
 
 def live_land_feed_files(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land feed files continuously: every line of a published file is classified and
+    """Land feed files continuously: posts and quarantined lines of published files are
     appended, partitioned by outcome and capture date, through the file sink's commit
     log, so each file lands exactly once across restarts. Returns the landed posts."""
     work = _work(spark, "land_feed_stream", work_dir)
     stream = stream_table(spark, data_dir, "feed_lines", max_files_per_trigger)
-    classified = feeds.classify_lines(feeds.published(stream)).withColumn(
-        "line", F.when(F.col("outcome") != feeds.LANDED, F.col("line"))
-    )
-    _run(sinks.start_files(classified, f"{work}/table", f"{work}/_checkpoint",
+    _run(sinks.start_files(feeds.lines_to_store(stream), f"{work}/table", f"{work}/_checkpoint",
                            partition_by=["outcome", "capture_date"]))
     return feeds.landed_posts(spark.read.parquet(f"{work}/table"))

@@ -3,11 +3,11 @@
 Stateless projections go to Spark's file sink, whose commit log makes every file
 visible once and only once, even when a micro-batch is retried after a failure.
 
-Aggregates (running totals, windowed counts, per-account deltas) go to a keyed table
-written by ``foreachBatch``: each micro-batch writes its changed rows to its own
-``batch_id=N`` folder with overwrite, so a retried batch replaces its own output, and
-readers take the newest row per key. Periodic compaction can fold old batches into a
-single base folder; readers are unaffected.
+Running totals go to a folder of partial totals: each micro-batch counts its own rows
+and writes them to a folder of its own with overwrite, so a retried batch replaces its
+own output, and readers add the parts up. A row counts however late it arrives, and no
+state is held in memory. Every so often a batch also writes the totals of everything up
+to it, and readers start from the newest of those.
 """
 
 from __future__ import annotations
@@ -18,38 +18,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedscope.operators.stored import complete_folders, delete_folder
 
-def keyed_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-    return write
+FOLD_EVERY = 50
 
 
-def read_keyed(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row per key across all written micro-batches (``schema`` is the DDL of
-    the result, used when no batch has been written yet)."""
-    from feedscope.operators.stored import _fs
+def read_totals(spark: SparkSession, root: str, keys: list[str], schema: str, upto: int | None = None) -> DataFrame:
+    """The totals of all micro-batches, or of those up to number ``upto``. ``schema`` is
+    the DDL of the result; what is not in ``keys`` is summed."""
+    def there(prefix: str) -> list[int]:
+        return [n for n in complete_folders(spark, root, prefix) if upto is None or n <= upto]
 
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    fs, hroot, _ = _fs(spark, root)
-    if not fs.exists(hroot):
+    folded = there("upto-")[-1:]
+    paths = [f"{root}/upto-{n}" for n in folded]
+    paths += [f"{root}/batch-{n}" for n in there("batch-") if not folded or n > folded[0]]
+    if not paths:
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(root)
-    values = [c for c in columns if c not in keys]
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("v")
-    )
-    return latest.select(*keys, *[f"v.{c}" for c in values]).select(*columns)
+    parts = spark.read.schema(schema).parquet(*paths)
+    sums = [F.sum(c).alias(c) for c in parts.columns if c not in keys]
+    return parts.groupBy(*keys).agg(*sums).select(*parts.columns)
+
+
+def totals_writer(totals: Callable[[DataFrame], DataFrame], root: str, keys: list[str], schema: str,
+                  fold_every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function adding each micro-batch's ``totals`` to ``root``.
+
+    Once a new sum of totals is complete, the folders that the sum before it replaced are
+    deleted, as far as this run wrote them; that last sum stays for readers and restarts.
+    """
+    written: list[tuple[int, str]] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals(batch).write.mode("overwrite").parquet(f"{root}/batch-{batch_id}")
+        written.append((batch_id, f"{root}/batch-{batch_id}"))
+        if (batch_id + 1) % fold_every:
+            return
+        last = [n for n in complete_folders(spark, root, "upto-") if n < batch_id][-1:]
+        before = read_totals(spark, root, keys, schema, upto=batch_id - 1)
+        own = spark.read.schema(schema).parquet(f"{root}/batch-{batch_id}")
+        sums = [F.sum(c).alias(c) for c in own.columns if c not in keys]
+        both = before.unionByName(own).groupBy(*keys).agg(*sums).select(*own.columns)
+        both.write.mode("overwrite").parquet(f"{root}/upto-{batch_id}")
+        for n, path in list(written):
+            if last and n <= last[0] and path != f"{root}/upto-{last[0]}":
+                delete_folder(spark, path)
+                written.remove((n, path))
+        written.append((batch_id, f"{root}/upto-{batch_id}"))
+
+    return write
 
 
-def start_keyed(agg: DataFrame, root: str, checkpoint: str, mode: str = "update",
-                trigger: dict | None = None) -> StreamingQuery:
-    """Start a streaming aggregate whose changed rows land in the keyed table ``root``."""
-    writer = (
-        agg.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(keyed_batch_writer(root))
+def start_totals(rows: DataFrame, totals: Callable[[DataFrame], DataFrame], root: str, checkpoint: str,
+                 keys: list[str], schema: str, fold_every: int = FOLD_EVERY,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream whose running ``totals`` are kept below ``root``."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        totals_writer(totals, root, keys, schema, fold_every)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -48,7 +48,7 @@ def test_one_scan(spark, job):
 def test_filter_and_columns_reach_the_scan(spark):
     plan = _plan(geo.country_counts(spark, _folder()))
     assert "PushedFilters: [IsNotNull(includes.places)]" in plan
-    assert "ReadSchema: struct<includes:struct<places:array<struct<id:string,country:string,full_name:string>>>>" in plan
+    assert "ReadSchema: struct<includes:struct<places:array<struct<country:string>>>>" in plan
 
 
 def test_day_report_reads_one_day(spark):

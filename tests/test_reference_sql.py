@@ -68,6 +68,11 @@ CASES = {
                                     accounts.FOLLOWER_LEADERBOARD_REPORT_SQL),
     "quarantined_feed_lines": (feeds.quarantined_feed_lines, feeds.QUARANTINED_FEED_LINES_SQL),
     "feed_file_stats": (feeds.feed_file_stats, feeds.FEED_FILE_STATS_SQL),
+    "place_region_counts": (geo.place_region_counts, geo.PLACE_REGION_COUNTS_SQL),
+    "author_home_countries": (geo.author_home_countries, geo.AUTHOR_HOME_COUNTRIES_SQL),
+    "followers_around_posts": (accounts.followers_around_posts, accounts.FOLLOWERS_AROUND_POSTS_SQL),
+    "follower_growth_by_language": (accounts.follower_growth_by_language, accounts.FOLLOWER_GROWTH_BY_LANGUAGE_SQL),
+    "handle_reshare_network": (accounts.handle_reshare_network, accounts.HANDLE_RESHARE_NETWORK_SQL),
     "land_feed_files": (feeds.land_feed_files, feeds.LAND_FEED_FILES_SQL),
 }
 

@@ -6,9 +6,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from feedscope.operators.stored import merge_insert_only
 from feedscope.plans import accounts, feeds, text
 from feedscope.sources.feeds import classify_lines, feed_file_stats
-from feedscope.sources.files import read_feed_text, read_post_json
+from feedscope.sources.files import read_feed_text, read_post_json, read_snapshot_json
+from feedscope.streaming import live
 
 
 def _folder(name="sf0.01"):
@@ -93,18 +95,53 @@ def test_filtered_feed_lands_bounded_files_once(spark, scratch_dir):
     first = text.capture_filtered_feed(spark, _folder(), out)
     n = first.count()
     assert n > 0
-    files = Counter(r["f"] for r in first.select(F.col("_metadata.file_name").alias("f")).collect())
-    assert max(files.values()) <= 50
+    lines = spark.read.text(os.path.join(out, "feed", "batch-*"))
+    files = Counter(r["f"] for r in lines.select(F.col("_metadata.file_name").alias("f")).collect())
+    assert max(files.values()) <= 50 and sum(files.values()) == n
     assert text.capture_filtered_feed(spark, _folder(), out).count() == n
 
 
-def test_post_json_reader_drops_cut_off_lines(spark, scratch_dir):
-    # Made-up feed file for the test: a blank keep-alive line and a record cut off.
-    path = os.path.join(scratch_dir, "sample-1772421881900-1")
-    with open(path, "w") as fh:
-        fh.write('{"data":{"id":"1","text":"hi #a","lang":"en"}}\n')
-        fh.write("\n")
-        fh.write('{"data":{"id":"2","text":"cut\n')
-    rows = read_post_json(spark, scratch_dir).collect()
-    assert [r["data"]["id"] for r in rows] == ["1"]
-    assert rows[0]["captured_at"] is not None
+def _raw_posts(folder, name, *lines):
+    # Made-up feed file for the test.
+    os.makedirs(os.path.join(folder, "sample_0302"), exist_ok=True)
+    with open(os.path.join(folder, "sample_0302", name), "w") as fh:
+        fh.write("\n".join(lines))
+
+
+def test_post_files_keep_bad_lines_and_stream_like_a_batch(spark, scratch_dir):
+    folder, work = os.path.join(scratch_dir, "in put+"), os.path.join(scratch_dir, "work")
+    _raw_posts(folder, "sample-1772421881900-1", '{"data":{"id":"1","text":"hi #a"}}', "", '{"data":{"id":"2","te')
+    first = live.stream_posts_json(spark, folder, work)
+    assert first.count() == 2
+    _raw_posts(folder, "sample-1772421881900-2", '{"data":{"id":"3","lang":"en"}}', "[]", '{"errors":[]}')
+    posts = read_post_json(spark, folder)
+    assert posts.count() == posts.select("source_file").count() == 5
+    rows = {(r.source_file[-1], r.id, r.text, r.lang, r.corrupt) for r in posts.collect()}
+    assert rows == {
+        ("1", "1", "hi #a", None, None), ("1", None, None, None, '{"data":{"id":"2","te'),
+        ("2", "3", None, "en", None), ("2", None, None, None, "[]"), ("2", None, None, None, None),
+    }
+    assert {r.source_file for r in posts.collect()} == {f"sample_0302/sample-1772421881900-{n}" for n in (1, 2)}
+    streamed = live.stream_posts_json(spark, folder, work)
+    assert Counter(map(str, streamed.collect())) == Counter(map(str, posts.collect()))
+
+
+def test_snapshot_files_read_one_row_each(spark, scratch_dir):
+    # Made-up response files for the test.
+    for name, body in {"follower-1772421881900-1": '{"data":[{"id":"1","username":"a"}]}', "other": '{"data":[]}'}.items():
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write(body)
+    snapshots = read_snapshot_json(spark, scratch_dir)
+    assert snapshots.count() == 2
+    rows = {r.snapshot_file: r for r in snapshots.collect()}
+    assert rows["follower-1772421881900-1"].data[0].username == "a" and rows["follower-1772421881900-1"].captured_at
+    assert rows["other"].data == [] and rows["other"].captured_at is None
+
+
+def test_inserting_keeps_stored_rows_and_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "table")
+    merge_insert_only(root, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), "k")
+    files = {f: os.stat(os.path.join(root, "v000001", f)).st_mtime_ns for f in os.listdir(os.path.join(root, "v000001"))}
+    table = merge_insert_only(root, spark.createDataFrame([(2, "new"), (3, "c")], "k int, v string"), "k")
+    assert sorted(map(tuple, table.collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    assert files == {f: os.stat(os.path.join(root, "v000001", f)).st_mtime_ns for f in files}

@@ -173,12 +173,12 @@ def test_unpivot_width_pads_and_cuts(spark):
     assert sum(1 for r in padded if r["Username"] is None) == 2
 
 
-def test_ranking_helpers_give_total_orders(spark):
-    from feedscope.operators.ranking import count_by, sort_descending, top_n, union_results
-
-    df = spark.createDataFrame([("b",), ("a",), ("a",), (None,), ("c",)], "k string")
-    counts = count_by(df, "k")
-    assert [tuple(r) for r in sort_descending(counts, "count").collect()] == [
-        ("a", 2), ("b", 1), ("c", 1), (None, 1)]
-    assert [r["k"] for r in top_n(counts, 2, F.desc("count")).collect()] == ["a", "b"]
-    assert union_results(counts, counts).count() == 8
+def test_tag_filter_is_the_same_for_long_rule_lists(spark, monkeypatch):
+    posts = spark.createDataFrame(
+        [("f", n, n, t) for n, t in enumerate(["#A and #b", "#a", "none", None, "#c"])],
+        "source_file string, line_no int, post_id long, text string",
+    ).select("source_file", "line_no", "post_id", F.struct("text").alias("data"))
+    r = spark.createDataFrame([(1, "#a", "x"), (2, " #B", "x"), (3, "#c", "y")], "rule_id long, value string, tag string")
+    short = sorted(x.post_id for x in rules.rows_matching_tag(posts, r, "x").collect())
+    monkeypatch.setattr(rules, "collect_bounded", lambda df: None)
+    assert short == sorted(x.post_id for x in rules.rows_matching_tag(posts, r, "x").collect()) == [0, 1]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedscope.plans import accounts, feeds, geo, text
-from feedscope.streaming import live
+from feedscope.streaming import live, sinks
 from tests.compare import spark_rows
 
 PARTS = 4
@@ -30,8 +30,8 @@ def split_tables(spark, tmp_path_factory):
         if name == "feed_lines":
             bucket = F.abs(F.hash("source_file")) % (PARTS + 1)
         else:
-            # Files arrive in capture order, as a live feed delivers them.
-            bucket = F.least(F.lit(PARTS), F.floor((F.dayofmonth("captured_at") - 2) * (PARTS + 1) / 28))
+            # Files arrive against capture order: the newest first, the oldest after a restart.
+            bucket = F.greatest(F.lit(0), PARTS - F.floor((F.dayofmonth("captured_at") - 2) * (PARTS + 1) / 28))
         for i in range(PARTS):
             df.filter(bucket == i).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
         held[name] = df.filter(bucket == PARTS)
@@ -106,3 +106,18 @@ def test_filtered_feed_capture_resumes_without_rewriting(spark, split_tables, tm
     want = text.filtered_feed(spark.read.parquet(f"{full}/posts.parquet"),
                               spark.read.parquet(f"{full}/stream_rules.parquet"))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_totals_stay_right_while_old_batches_are_folded(spark, tmp_path):
+    root, schema = str(tmp_path / "totals"), "k string, n bigint"
+    count = lambda rows: rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    batch = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    write = sinks.totals_writer(count, root, ["k"], schema, fold_every=3)
+    for n in range(11):
+        write(batch, n)
+    # A restart runs the last batch, here a folding one, again.
+    write = sinks.totals_writer(count, root, ["k"], schema, fold_every=3)
+    write(batch, 11)
+    write(batch, 11)
+    assert {tuple(r) for r in sinks.read_totals(spark, root, ["k"], schema).collect()} == {("a", 24), (None, 12)}
+    assert len(os.listdir(root)) <= 9
