@@ -18,12 +18,16 @@ ROUNDS = 8
 _DAYS, _WIDE = 73_049, 4_297  # days of the years 1900 to 2099; 17 times 4297
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-EMAIL = r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}"
+EMAIL = r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}"
 PHONE = r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = rf"(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)"
 DATE = r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?!\d)"
-CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
-ANY = rf"(?<![\w.%+(-])(?:{EMAIL}|(?=[\d+(])(?:{PHONE}|{ADDRESS}|{DATE}|{CARD}))"
+# Groups of digits, 13 digits or more, up to where a value of another kind begins.
+DIGITS = rf"(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:(?:-| (?!{PHONE}|{ADDRESS}|{DATE}))\d++(?!\w))*+"
+# A dash between digits continues a number, except before an address, which has none.
+NUMBER = rf"(?<![_%+]|\d\.)(?:{ADDRESS}|(?<!\d-)(?:{PHONE}|{DATE}|{DIGITS}))"
+ANY = rf"(?<![A-Za-z0-9])(?:{EMAIL}|(?=[\d+(]){NUMBER})"
+CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)  # in the order in which they are tried
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -145,27 +149,85 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
+def _valid_card(value: Column) -> Column:
+    valid = lambda d: check_digit(F.left(d, F.length(d) - 1)) == F.right(d, F.lit(1)).cast("int")
+    return (value != "") & once(F.regexp_replace(value, r"\D", ""), valid)
+
+
 def _card(value: Column, key: str) -> Column:
-    """The first digit stays and the last is the check digit; null if that was wrong."""
+    """The first digit stays and the last is the check digit."""
 
     def card(digits: Column) -> Column:
         body = F.substr(digits, F.lit(2), F.length(digits) - 2)
         new = F.concat(F.left(digits, F.lit(1)), _recode(body, _classes(body), key, "card"))
-        whole = once(new, lambda n: F.concat(n, check_digit(n).cast("string")))
-        valid = check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1)).cast("int")
-        return F.when(valid, _write_digits(value, whole))
+        return _write_digits(value, once(new, lambda n: F.concat(n, check_digit(n).cast("string"))))
 
     return once(F.regexp_replace(value, r"\D", ""), card)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """Groups of digits with each card among them replaced, and the number of cards.
+
+    A card begins and ends with a group. Other numbers may stand before and behind it, so
+    each group is tried as the first, with every length. One of 16 digits, the usual length,
+    goes before others that overlap it.
+    """
+
+    def at(i: Column, groups: Column) -> Column:
+        def first(rest: Column) -> Column:
+            tried = [F.regexp_extract(rest, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in CARD_LENGTHS]
+            return F.get(F.filter(F.array(*tried), _valid_card), F.lit(0))
+
+        def hit(card: Column) -> Column:
+            usual = F.length(F.regexp_replace(card, r"\D", "")) == 16
+            stop = i + F.size(F.split(card, "[ -]"))
+            return F.struct(i.alias("start"), stop.alias("stop"), card.alias("card"), usual.alias("usual"))
+
+        return once(once(F.array_join(F.slice(groups, i + 1, F.lit(max(CARD_LENGTHS))), ""), first), hit)
+
+    def choose(hits: Column) -> Column:
+        inside = lambda h, i: F.slice(hits, i + 2, h["stop"] - i - 1)
+        good = F.filter(
+            hits, lambda h, i: h["card"].isNotNull() & (h["usual"] | ~F.exists(inside(h, i), lambda x: F.coalesce(x["usual"], F.lit(False))))
+        )
+        none = F.slice(F.transform(hits, lambda h: F.struct(F.lit(0).alias("after"), h.alias("hit"))), 1, 0)
+
+        def take(done: Column, h: Column) -> Column:
+            more = F.concat(done["taken"], F.array(F.struct(done["free"].alias("after"), h.alias("hit"))))
+            both = F.struct(h["stop"].alias("free"), more.alias("taken"))
+            return F.when(h["start"] >= done["free"], both).otherwise(done)
+
+        return F.aggregate(good, F.struct(F.lit(0).alias("free"), none.alias("taken")), take)
+
+    def write(given: Column) -> Column:
+        groups, chosen = given["groups"], given["chosen"]
+        between = lambda a, b: F.array_join(F.slice(groups, a + 1, b - a), "")
+
+        def piece(t: Column) -> Column:
+            h = t["hit"]
+            behind = F.regexp_extract(F.get(groups, h["stop"] - 1), "[ -]$", 0)
+            return F.concat(between(t["after"], h["start"]), _card(h["card"], key), behind)
+
+        text = F.concat(F.array_join(F.transform(chosen["taken"], piece), ""), between(chosen["free"], F.size(groups)))
+        return F.struct(text.alias("text"), F.size(chosen["taken"]).alias("n"))
+
+    def cards(groups: Column) -> Column:
+        chosen = once(F.transform(groups, lambda _, i: at(i, groups)), choose)
+        return once(F.struct(groups.alias("groups"), chosen.alias("chosen")), write)
+
+    return once(F.split(value, "(?<=[ -])"), cards)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value, or null if it doesn't pass validation."""
+    """What is written for one found value (``text``), and how many replacements that makes
+    (``n``): none if it doesn't pass validation, and several where cards follow each other."""
+    one = lambda new: once(new, lambda x: F.struct(F.coalesce(x, value).alias("text"), x.isNotNull().cast("int").alias("n")))
     return (
-        F.when(value.contains("@"), _email(value, key))
-        .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-        .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
-        .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
-        .otherwise(_card(value, key))
+        F.when(value.contains("@"), one(_email(value, key)))
+        .when(value.rlike(f"^(?:{ADDRESS})$"), one(_address(value, key)))
+        .when(value.rlike(f"^(?:{DATE})$"), one(_date(value, key)))
+        .when(value.rlike(f"^(?:{PHONE})$"), one(_phone(value, key)))
+        .otherwise(_cards(value, key))
     )
 
 
@@ -178,15 +240,11 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     other columns, null or not, are unchanged, except that n_replaced is written anew.
     """
     text = F.col(f"`{text_col}`")
-    found = F.transform(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
-        lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")),
-    )
+    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, key))
 
     def write(given: Column) -> Column:
-        new = F.transform(given["found"], lambda v: F.coalesce(v["new"], v["old"]))
-        pieces = F.zip_with(given["between"], new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-        count = F.size(F.filter(given["found"], lambda v: v["new"].isNotNull()))
+        pieces = F.zip_with(given["between"], given["found"], lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit(""))))
+        count = F.aggregate(given["found"], F.lit(0), lambda n, v: n + v["n"])
         return F.struct(F.array_join(pieces, "").alias("text"), count.cast("long").alias("n"))
 
     written = once(F.struct(found.alias("found"), F.split(text, ANY, -1).alias("between")), write)
