@@ -24,6 +24,8 @@ from feedscope.llm import words
 WINDOW = 20  # words that must repeat in a row
 ANCHOR = 5  # words of an anchor
 CHUNK_BYTES = 12 << 20  # text that is compared with itself before the shuffle
+OFTEN = 1 << 16  # windows from which an anchor is split, as estimated from a sample
+_SAMPLE = 16  # one document of so many is in that sample
 _PHRASE = 32  # windows of a phrase at most: the bits of its mask
 _LAST = (1 << 63) - 1
 
@@ -46,7 +48,42 @@ def _masks(bits: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndar
     return np.bitwise_or.reduceat(bits.astype(np.uint32) << offsets.astype(np.uint32), starts)
 
 
-def _phrases(window: int):
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Document, place in it, hash and anchor of each window that lies within one document."""
+    found = words.split(texts, words.UNSPACED)
+    if len(found.hashes) < window:
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+    doc = np.repeat(np.arange(len(texts)), found.counts)
+    at = np.flatnonzero(doc[window - 1 :] == doc[: len(doc) - window + 1])
+    hashes = words.runs(found.hashes, window)[at]
+    anchor = _sliding_min(words.runs(found.hashes, ANCHOR), window - ANCHOR + 1)[at]
+    return doc[at], at - found.bounds[doc[at]], hashes, anchor
+
+
+def _count_anchors(window: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches, CHUNK_BYTES):
+            _, _, hashes, anchor = _windows(batch.column(0), window)
+            anchor, n = np.unique(anchor[np.unique(hashes, return_index=True)[1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    return count
+
+
+def _frequent_anchors(texts: DataFrame, window: int, often: int) -> np.ndarray:
+    """Anchors of about ``often`` different windows or more, in order. There is at most one
+    for every ``often`` words of the corpus, give or take the error of the sample."""
+    sample = texts.where(F.pmod(F.xxhash64("id", "twin"), F.lit(_SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(_count_anchors(window), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * _SAMPLE >= often).select("anchor").toArrow()
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
+
+
+def _phrases(window: int, frequent=None):
+    """Cut texts into phrases. Unseen windows of ``frequent`` anchors, a broadcast array, are
+    phrases of their own and have their hash for an anchor, which spreads them over all tasks
+    and keeps equal ones together."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches, CHUNK_BYTES):
             ids, twins = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
@@ -56,40 +93,34 @@ def _phrases(window: int):
             yield from phrases_of(ids[order], twins[order], batch.column(2).take(pa.array(order)))
 
     def phrases_of(ids, twins, texts) -> Iterator[pa.RecordBatch]:
-        found = words.split(texts, words.UNSPACED)
-        if len(found.hashes) < window:
-            return
-        doc = np.repeat(np.arange(len(ids)), found.counts)
-        whole = doc[window - 1 :] == doc[: len(doc) - window + 1]  # windows within one document
-        at = np.flatnonzero(whole)
-        if not len(at):
+        doc, place, hashes, anchor = _windows(texts, window)
+        if not len(doc):
             return
-        hashes = words.runs(found.hashes, window)[at]
-        anchor = _sliding_min(words.runs(found.hashes, ANCHOR), window - ANCHOR + 1)[at]
-        doc, place = doc[at], at - found.bounds[doc[at]]
         order = np.argsort(hashes, kind="stable")
-        known = np.zeros(len(at), bool)  # occurs earlier in this chunk
+        known = np.zeros(len(doc), bool)  # occurs earlier in this chunk
         known[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+        if frequent is not None and len(frequent.value):
+            nearest = np.minimum(np.searchsorted(frequent.value, anchor), len(frequent.value) - 1)
+            anchor = np.where((frequent.value[nearest] == anchor) & ~known, hashes, anchor)
 
         new = np.concatenate(([True], (np.diff(doc) != 0) | (anchor[1:] != anchor[:-1])))
         starts = np.flatnonzero(new)
-        offset = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
+        offset = np.arange(len(doc)) - np.repeat(starts, np.diff(np.append(starts, len(doc))))
         starts = np.flatnonzero(offset % _PHRASE == 0)
         offset %= _PHRASE
         masks = _masks(known, offset, starts)
-        size = np.diff(np.append(starts, len(at)))
+        size = np.diff(np.append(starts, len(doc)))
         settled = np.bitwise_count(masks) == size  # nothing left to look up
         anchor = np.where(settled, words.mix(hashes[starts] + starts.astype(np.uint64)), anchor[starts])
         ship = np.repeat(~settled, size)
-        ends = np.concatenate(([0], np.cumsum(np.where(settled, 0, size)) * 4)).astype("i4")
-        data = (hashes[ship] >> np.uint64(32)).astype("u4")
+        ends = np.concatenate(([0], np.cumsum(np.where(settled, 0, size)) * 8)).astype("i4")
         columns = [
             pa.array(anchor.view(np.int64)),
             pa.array(ids[doc[starts]]),
             pa.array(twins[doc[starts]]),
             pa.array(place[starts].astype("i4")),
             pa.array(masks.view("i4")),
-            pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]),
+            pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(hashes[ship])]),
         ]
         yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "twin", "start", "found", "windows"])
 
@@ -99,26 +130,26 @@ def _phrases(window: int):
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark windows that occur earlier. Phrases come sorted by anchor, then in the order of
     the corpus; of the last anchor's windows, the first places are kept for the next batch."""
-    last, seen, seen_at = None, np.zeros(0, np.uint32), np.zeros((3, 0), np.int64)
+    last, seen, seen_at = None, np.zeros(0, np.uint64), np.zeros((3, 0), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
         anchor, ids, twins, start = (batch.column(k).to_numpy().astype(np.int64) for k in range(4))
         masks = batch.column(4).to_numpy().view("u4").copy()
         packed = batch.column(5)
-        bounds = np.frombuffer(packed.buffers()[1], "i4")[packed.offset : packed.offset + len(packed) + 1] // 4
+        bounds = np.frombuffer(packed.buffers()[1], "i4")[packed.offset : packed.offset + len(packed) + 1] // 8
         size = np.diff(bounds)
         if size.sum():
-            hashes = np.frombuffer(packed.buffers()[2], "u4")[bounds[0] : bounds[-1]]
+            hashes = np.frombuffer(packed.buffers()[2], "u8")[bounds[0] : bounds[-1]]
             row = np.repeat(np.arange(len(size)), size)
             offset = np.arange(len(row)) - np.repeat(bounds[:-1] - bounds[0], size)
             places = np.stack([ids[row], twins[row], start[row] + offset])
-            group = np.concatenate(([0], np.cumsum(np.diff(anchor) != 0)))[row].astype(np.uint64)
-            _, first, which = np.unique((group << np.uint64(32)) | hashes, return_index=True, return_inverse=True)
+            # Equal windows have equal anchors, so their hashes alone tell them apart.
+            _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             source = places[:, first[which]]
             if last == anchor[0] and len(seen):
                 at = np.minimum(np.searchsorted(seen, hashes), len(seen) - 1)
-                old = (group == 0) & (seen[at] == hashes)
+                old = (anchor[row] == last) & (seen[at] == hashes)
                 source[:, old] = seen_at[:, at[old]]
             earlier = (source != places).any(axis=0)
             masks[size > 0] |= _masks(earlier, offset, (bounds[:-1] - bounds[0])[size > 0])
@@ -160,7 +191,7 @@ def _cut_out(window: int):
     return cut
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW, often: int = OFTEN) -> DataFrame:
     """Each document without the words of passages that occur earlier in the corpus.
 
     Words are separated by ASCII white space. A word goes if it lies in ``window``
@@ -170,7 +201,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A null text has no words. Documents without an id come after all others. Rows that
     repeat both id and text count as one document and get the same result; rows that only
-    share an id are different documents.
+    share an id are different documents. ``often`` changes how the work is spread, not the result.
     """
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"),
@@ -178,9 +209,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         "doc_id",
         "text",
     )
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_anchors(texts, window, often))
     repeats = (
         texts.select("id", "twin", "text")
-        .mapInArrow(_phrases(window), PHRASE_SCHEMA)
+        .mapInArrow(_phrases(window, frequent), PHRASE_SCHEMA)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "twin", "start")
         .mapInArrow(_look_up, "id long, twin int, windows long")

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedscope.llm import languages, licenses, mixing, near_copies, passages, search, shards, token_counts
@@ -58,7 +60,8 @@ def test_words_near_each_other_are_found(spark):
     assert sorted((r.doc_id, r.start) for r in got) == [(1, 0), (2, 0)]
 
 
-def test_repeated_passages_go(spark):
+@pytest.mark.parametrize("often", [passages.OFTEN, 1])
+def test_repeated_passages_go(spark, often):
     docs = [r for r in _texts(2) if r[0] is not None]
     docs = list(dict.fromkeys(docs))
     seen, expected = set(), {}
@@ -71,11 +74,34 @@ def test_repeated_passages_go(spark):
                 gone.update(range(k, k + 20))
             seen.add(window)
         expected[doc_id] = (len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone))
-    got = passages.remove_repeats(spark.createDataFrame(docs, SCHEMA)).collect()
+    got = passages.remove_repeats(spark.createDataFrame(docs, SCHEMA), often=often).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == expected
     assert any(n for _, n, _ in expected.values())
 
 
+def test_windows_that_differ_in_the_last_bits_of_their_hash_are_different(monkeypatch):
+    whole = passages.words.runs
+    low = np.uint64(0xFFFFFFFF)
+    monkeypatch.setattr(passages.words, "runs", lambda h, k: whole(h, k) & low if k == passages.WINDOW else whole(h, k))
+    shared = " ".join(f"s{k}" for k in range(30))
+    texts = [" ".join([*(f"a{d}x{k}" for k in range(30)), shared, *(f"b{d}x{k}" for k in range(30))]) for d in range(20)]
+    rows = pa.table({"id": range(20), "twin": pa.array([0] * 20, pa.int32()), "text": texts}).to_batches()
+    phrases = pa.Table.from_batches(passages._phrases(passages.WINDOW)(iter(rows)))
+    phrases = phrases.sort_by([(c, "ascending") for c in ("anchor", "id", "twin", "start")]).combine_chunks()
+    found = pa.Table.from_batches(passages._look_up(iter(phrases.to_batches())))
+    assert sum((w & 0xFFFFFFFF).bit_count() for w in found["windows"].to_pylist()) == 19 * 11
+
+
+def test_windows_of_a_frequent_anchor_are_spread(spark):
+    shared = " ".join(f"s{k}" for k in range(30))
+    texts = [(d, " ".join([*(f"a{d}x{k}" for k in range(30)), shared])) for d in range(400)]
+    rows = spark.createDataFrame(texts, SCHEMA).selectExpr("doc_id as id", "hash(text) as twin", "text").coalesce(1)
+    frequent = spark.sparkContext.broadcast(passages._frequent_anchors(rows, passages.WINDOW, 1000))
+    assert 0 < len(frequent.value) < 20
+    phrases = rows.mapInArrow(passages._phrases(passages.WINDOW, frequent), passages.PHRASE_SCHEMA)
+    assert phrases.groupBy("anchor").count().agg({"count": "max"}).first()[0] < 100
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_copies_are_grouped(spark, size):
     docs = _texts(3)
