@@ -25,9 +25,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents whose text has a language: null texts and those without a letter go."""
+    """Documents whose text has a language: null texts and those without a letter go.
+
+    Where no document has a label there is no language to tell, and only the text counts."""
+    model = languages.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), "text")
-    found = languages.identify(whole, languages.fit(docs), ["doc"])
+    found = languages.identify(whole, model, ["doc"])
     return found.where(F.col("lang_pred") != languages.UNDETERMINED).select("doc.*")
 
 

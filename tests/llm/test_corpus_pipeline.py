@@ -3,6 +3,13 @@
 import corpus_pipeline
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    got = corpus_pipeline.with_language(spark, frame, "")
+    assert got.columns == frame.columns and sorted(r.doc_id for r in got.collect()) == [1, 4]
+
+
 def test_each_stage_takes_effect(spark, scratch_dir):
     common = "one two three four five six seven eight nine ten eleven twelve"
     docs = [(k, f"text number {k} with words {k * 7} and {k * 11} more", "en", "a") for k in range(40)]
