@@ -15,7 +15,8 @@ from feedscope.llm import words
 
 SIZES = (1, 2, 3)  # bytes of the n-grams beside the one that opens them
 FEATURES = 1 << 16
-TRAIN_DOCUMENTS = 20_000  # labelled documents that a model is fitted on at most
+TRAIN_DOCUMENTS = 20_000  # labelled documents of each language that a model is fitted on, about
+_DRAWS = 1 << 30
 UNDETERMINED = "und"
 _PIECE = 1 << 18
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -67,16 +68,20 @@ class Model:
 def fit(labelled: DataFrame, max_documents: int = TRAIN_DOCUMENTS) -> Model:
     """Learn from columns ``text`` and ``lang``; rows where either is null are left out.
 
-    Of more than ``max_documents`` rows, a seeded share of about that many is used, which
-    bounds the time and not the corpora that the model can be applied to. Languages have
-    equal priors, so a rare one is found as well as a common one.
+    The model knows every language that has a row. Of a language with more than
+    ``max_documents`` rows, a seeded share of about that many is used, and of others every
+    row, which bounds the time and not the corpora that the model can be applied to.
+    Languages have equal priors, so a rare one isn't passed over for a common one.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    n = labelled.count()
-    if n > max_documents:
-        share = int(max_documents / n * 1_000_000)
-        labelled = labelled.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) < share)
-    languages = sorted(row[0] for row in labelled.select("lang").distinct().collect())
+    draw = F.pmod(F.xxhash64("text", "lang"), F.lit(_DRAWS))
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min(draw)).collect()
+    languages = sorted(lang for lang, _, _ in sizes)
+    # The lowest draw always counts, so that a language of few different texts keeps one.
+    last = {lang: max(int(max_documents / n * _DRAWS), lowest) for lang, n, lowest in sizes if n > max_documents}
+    if last:
+        limits = F.create_map(*(F.lit(x) for pair in last.items() for x in pair))
+        labelled = labelled.where(draw <= F.coalesce(F.try_element_at(limits, F.col("lang")), F.lit(_DRAWS)))
     totals = np.zeros((len(languages), FEATURES))
     if languages:
         counts = labelled.mapInArrow(_count(languages), "lang long, gram long, n long")

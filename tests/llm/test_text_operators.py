@@ -194,6 +194,17 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert sum(r.lang == r.lang_pred for r in held) >= 0.95 * len(held)
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    rows = [(f"the house of number {'abcdefghij'[k % 10] * (k // 10 + 1)}", "en") for k in range(600)]
+    rare = {f"l{k}": f"{c * 3}{c}o {c}u{c}a {c * 2}i" for k, c in enumerate("bcdfgklmpz")}
+    rows += [(text, lang) for lang, text in rare.items()] + [("same words", "one")] * 200
+    model = languages.fit(spark.createDataFrame(rows, "text string, lang string"), max_documents=50)
+    assert model.languages == sorted({"en", "one", *rare})
+    texts = spark.createDataFrame(list(enumerate([*rare.values(), "same words"])), SCHEMA)
+    got = languages.identify(texts, model, ["doc_id"]).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == [*rare, "one"]
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = languages.fit(spark.createDataFrame([("the house", "en"), ("das haus", "de"), (None, "fr")], "text string, lang string"))
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "das"), (4, "the")], SCHEMA)
