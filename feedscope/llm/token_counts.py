@@ -9,6 +9,7 @@ piece starts first wins.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a blank in pieces
 UNKNOWN_PENALTY = 10.0  # below the worst piece
+_SPACED_WORD = re.compile(" +[^ ]*")
 _CACHED_WORDS = 500_000
 _CACHED_LENGTH = 40
 
@@ -90,11 +92,13 @@ class Counter:
         if not text:
             return 0, 0.0
         n, total = 0, 0.0
-        text = text.replace(SPACE, " ")
-        for word in text.removeprefix(" ").split(" "):
+        text = text.replace(SPACE, " ").removeprefix(" ")
+        # Each word without the first of the blanks before it.
+        several = "  " in text or text.startswith(" ")
+        for word in (w[1:] for w in _SPACED_WORD.findall(" " + text)) if several else text.split(" "):
             found = self.known.get(word)
             if found is None:
-                found = self.cut(SPACE + word)
+                found = self.cut(SPACE + word.replace(" ", SPACE))
                 if len(word) <= _CACHED_LENGTH:
                     if len(self.known) >= _CACHED_WORDS:
                         self.known.clear()
@@ -120,7 +124,9 @@ def _count(vocabulary):
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """doc_id, n_tokens and score (total log-probability) of every whole text.
 
-    Each blank begins a new word, and one is put before the text if it has none. Texts that
+    A run of blanks belongs to the word behind it, so pieces of several blanks are used; one
+    blank is put before the text if it has none. No piece reaches from a word over the blank
+    behind it. Texts that
     are null or empty have no tokens. Rows without an id, or repeated, are counted like any
     other. A vocabulary has some ten thousand pieces and is broadcast.
     """

@@ -160,6 +160,18 @@ def test_token_counts_equal_those_of_a_tokenizer(spark):
     assert {r.doc_id: r.n_tokens for r in got} == expected | {None: 0}
 
 
+def test_runs_of_blanks_are_cut_as_by_a_tokenizer():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    pieces = {"▁": -2.0, "▁▁": -2.3, "▁▁▁▁": -2.7, "▁a": -1.1, "a": -1.45, "b": -1.5, "ab": -2.55, "▁▁b": -3.1}
+    tokenizer = Tokenizer(models.Unigram([("<unk>", -4.0), *pieces.items()], unk_id=0, byte_fallback=False))
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
+    draw = random.Random(6)
+    texts = ["a   b", "  a", "a  ", "   ", "\n    a"] + ["".join(draw.choices("ab☃    ", k=k)) for k in range(1, 80)]
+    counter = token_counts.Counter(token_counts.Vocabulary(pieces, -4.0, False))
+    assert [counter.count(t)[0] for t in texts] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(5)
     sources = [["a"], ["b"], ["a", "b"], [None], []]
