@@ -7,9 +7,11 @@ same way. Coverage is the share of the template's words that found their place.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,44 +27,126 @@ _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT."""
 
+_MIT = (
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including
+    without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+    copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+    following conditions: The above copyright notice and this permission notice shall be included in all
+    copies or substantial portions of the Software. """
+    + _NO_WARRANTY
+)
+
+_ISC = """Permission to use, copy, modify, and/or distribute this software {for any purpose with or without fee
+is hereby granted, provided that} the above copyright notice and this permission notice appear in all copies."""
+
+_ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE
+FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+"""
+
+_BSD_ADVERTISING = """3. All {advertising materials mentioning features or use of this software} must display the
+following acknowledgement: This product includes software developed by the copyright holder. 4. """
+
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or
+promote products derived from this software} without specific prior written permission. """
+
+_BSD_WARRANTY = """BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu(name: str, title: str, version: str) -> list[tuple[str, str]]:
+    """The notices of one version of a GNU license, with and without later versions."""
+    title = f"GNU {title} Public License"
+    terms = "you can redistribute it and/or modify it under the terms of the"
+    out = [
+        (name, f"{terms} {{{title} version {version} as published by}} the Free Software Foundation"),
+        (name, f"{terms} {{{title} as published by}} the Free Software {{Foundation, version {version}}} of the License"),
+        (
+            f"{name}-or-later",
+            f"""{terms} {{{title} as published by}} the Free Software Foundation, {{either version {version}}} of the
+            License, or (at your option) {{any later version}}""",
+        ),
+    ]
+    numbers = [version] if "." in version else [version, f"{version}.0"]
+    for number in [f"{v}{n}" for v in ("version ", "v") for n in numbers]:
+        out.append((name, f"licensed under the {{{title}, {number}}}"))
+        for later in ("or later", "or any later version", "or (at your option) any later version"):
+            out.append((f"{name}-or-later", f"licensed under the {{{title}, {number} {later}}}"))
+    return out
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    parts = {"NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    out = []
+    for kind in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND"):
+        title = "-".join(["Attribution", *(parts[k] for k in kind.split("-")[1:])])
+        out.append((f"CC-BY{kind}-4.0", f"licensed under {{CC BY{kind} 4.0}}"))
+        out.append((f"CC-BY{kind}-4.0", f"licensed under a {{Creative Commons {title} 4.0 International License}}"))
+    return out
+
+
 #: License identifiers and the words that grant each; a license may have several templates.
+#: Words in braces tell it from other licenses and versions: a notice has them all, in a row.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
+    ("MIT", _MIT),
     (
         "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software. """
-        + _NO_WARRANTY,
+        _MIT
+        + """ IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+        WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+        OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
+    (
+        "Apache-2.0",
+        """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
+        the License for the specific language governing permissions and limitations under the License.""",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("ISC", _ISC),
+    ("ISC", f"{_ISC} {_ISC_WARRANTY}"),
+    ("BSD-2-Clause", _BSD + "provided {with the distribution. THIS SOFTWARE IS PROVIDED} " + _BSD_WARRANTY),
+    ("BSD-3-Clause", _BSD + "provided with the distribution. 3. " + _BSD_NAMES + "THIS SOFTWARE IS PROVIDED " + _BSD_WARRANTY),
     (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-        is hereby granted, provided that the above copyright notice and this permission notice appear in all
-        copies.""",
+        "BSD-4-Clause",
+        _BSD + "provided with the distribution. " + _BSD_ADVERTISING + _BSD_NAMES + "THIS SOFTWARE IS PROVIDED " + _BSD_WARRANTY,
     ),
+    *_gnu("GPL-2.0", "General", "2"),
+    *_gnu("GPL-3.0", "General", "3"),
+    *_gnu("LGPL-2.1", "Lesser General", "2.1"),
+    *_gnu("LGPL-3.0", "Lesser General", "3"),
+    *_gnu("AGPL-3.0", "Affero General", "3"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"),
+    *_creative_commons(),
     (
-        "BSD-2-Clause",
-        """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met""",
+        "CC0-1.0",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+        rights to this software to the {public domain worldwide}. This software is distributed without any warranty.""",
     ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("CC0-1.0", "licensed under {CC0 1.0}"),
     (
-        "GPL-3.0-or-later",
-        """you can redistribute it and/or modify it under the terms of the GNU General Public License as
-        published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-        later version""",
+        "Unlicense",
+        """This is {free and unencumbered software} released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means.""",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
 )
 
 
@@ -104,6 +188,11 @@ def align(text: Sequence, template: Sequence) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def _holds(text: Sequence, phrase: Sequence) -> bool:
+    """Whether ``phrase`` is in ``text``, its words in a row."""
+    return any(text[k : k + len(phrase)] == phrase for k, word in enumerate(text) if word == phrase[0])
+
+
 class Scanner:
     """Templates prepared for scanning many texts at once."""
 
@@ -115,6 +204,10 @@ class Scanner:
             raise ValueError("a template has no words")
         self.vocabulary = np.unique(split.hashes)
         self.has = np.array([np.isin(self.vocabulary, t) for t in self.templates])
+        self.phrases = []
+        for _, text in templates:
+            marked = words.split(pa.array(re.findall(r"\{(.*?)\}", text, re.S), pa.string()), words.ALPHANUMERIC, lower=True)
+            self.phrases.append([marked.hashes[a:b].tolist() for a, b in zip(marked.bounds, marked.bounds[1:]) if a < b])
 
     def scan(self, texts: pa.Array) -> list[tuple[int, str, int, int, float]]:
         """(text, license, first word, word after the last, coverage), in order."""
@@ -125,9 +218,23 @@ class Scanner:
         word = np.minimum(np.searchsorted(self.vocabulary, found.hashes), len(self.vocabulary) - 1)
         known = np.flatnonzero(self.vocabulary[word] == found.hashes)
         word = word[known]
+        often = np.bincount(word, minlength=len(self.vocabulary))
+
+        @cache
+        def beside(rare: int) -> np.ndarray:
+            """Places in ``known`` of the texts that have this word of the vocabulary."""
+            docs = np.unique(np.searchsorted(bounds, known[word == rare], "right") - 1)
+            ends = zip(np.searchsorted(known, bounds[docs]), np.searchsorted(known, bounds[docs + 1]))
+            return np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in ends)])
+
         matches = []
-        for name, template, has in zip(self.names, self.templates, self.has):
-            at = known[has[word]]
+        for name, template, has, phrases in zip(self.names, self.templates, self.has, self.phrases):
+            if phrases:
+                needed = np.searchsorted(self.vocabulary, np.array(sum(phrases, []), np.uint64))
+                inside = beside(int(needed[often[needed].argmin()]))
+                at = known[inside[has[word[inside]]]]
+            else:
+                at = known[has[word]]
             need = int(np.ceil(self.coverage * len(template) - 1e-9))
             if len(at) < need:
                 continue
@@ -141,11 +248,14 @@ class Scanner:
                 start = int(at[k])
                 if start < free:
                     continue
-                pairs = align(found.hashes[start : stop[k]].tolist(), wanted)
-                if len(pairs) >= need:
+                text = found.hashes[start : stop[k]].tolist()
+                if not all(_holds(text, phrase) for phrase in phrases):
+                    continue
+                pairs = align(text, wanted)
+                if len(pairs) >= need and all(_holds(text[pairs[0][0] : pairs[-1][0] + 1], phrase) for phrase in phrases):
                     free = start + pairs[-1][0] + 1
-                    matches.append((len(pairs) / len(template), len(template), start + pairs[0][0], free, int(doc[k]), name))
-        # Of templates that match the same words, the one that is covered best counts.
+                    matches.append((len(pairs), len(pairs) / len(template), start + pairs[0][0], free, int(doc[k]), name))
+        # Of templates that match the same words, the one that has most of them counts.
         best: list = []
         taken: Mapping[int, list] = {}
         for match in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
@@ -153,7 +263,7 @@ class Scanner:
             if all(match[3] <= a or b <= match[2] for a, b in others):
                 others.append((match[2], match[3]))
                 best.append(match)
-        return sorted((doc, name, int(a - bounds[doc]), int(b - bounds[doc]), share) for share, _, a, b, doc, name in best)
+        return sorted((doc, name, int(a - bounds[doc]), int(b - bounds[doc]), share) for _, share, a, b, doc, name in best)
 
 
 def _scan(templates, coverage: float):
@@ -177,7 +287,8 @@ def find_licenses(documents: DataFrame, templates=TEMPLATES, coverage: float = C
 
     Words are stretches of ASCII letters and digits and of any non-ASCII characters; case
     doesn't count. A text that is null or without words has no notice. Of notices that
-    overlap, the best covered is returned, then the longest. A row without an id gives
+    overlap, the one with most words of its template is returned, then the best covered.
+    Words that a template has in braces must all be there, in a row. A row without an id gives
     notices without one, and repeated rows give theirs each.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")

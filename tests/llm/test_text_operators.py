@@ -146,6 +146,27 @@ def test_license_notices(spark):
     assert names[0][1] == 3 and 0.9 < min(r.coverage for r in got) < 1
 
 
+def test_licenses_and_versions_are_told_apart():
+    gnu = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+    Public License as published by the Free Software Foundation, either version {} of the License, or (at your option)
+    any later version. You should have received a copy of the GNU {} Public License along with this program."""
+    bsd = next(t for name, t in licenses.TEMPLATES if name == "BSD-3-Clause")
+    texts = {
+        gnu.format("General", 2, "General"): "GPL-2.0-or-later",
+        gnu.format("General", 3, "General"): "GPL-3.0-or-later",
+        gnu.format("Affero General", 3, "Affero General"): "AGPL-3.0-or-later",
+        gnu.format("Lesser General", "2.1", "Lesser General"): "LGPL-2.1-or-later",
+        "licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "licensed under the GNU General Public License v2.0 or later": "GPL-2.0-or-later",
+        "licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        bsd.replace("the copyright holder nor", "Some Invented Company Ltd nor"): "BSD-3-Clause",
+    }
+    texts |= {text: name for name, text in licenses.TEMPLATES}
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.COVERAGE)
+    found = scanner.scan(pa.array(["Before it. " + text + " And behind." for text in texts]))
+    assert [(doc, name) for doc, name, *_ in found] == list(enumerate(texts.values()))
+
+
 def test_token_counts_equal_those_of_a_tokenizer(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
