@@ -1,12 +1,10 @@
 """Removal of passages that repeat across a corpus.
 
-Documents are parsed relative to the text that precedes them, in the manner of a relative
-Lempel-Ziv parse: a factor is a stretch of a document that also occurs earlier. The
-reference text is cut at content-defined anchors into short phrases, and each phrase is
-indexed in the block that its anchor hashes to. Equal windows have equal anchors, so a
-document's phrase can only continue a factor in that one block, and the parse against all
-of the reference takes a single shuffle. Windows that lie across the border of two phrases
-or factors are looked up like all others.
+Every window of consecutive words is hashed and looked up among the windows before it, so a
+repeat is found wherever it begins. Windows are dealt out by a content-defined anchor, the
+lowest hash of the short runs of words in them: equal windows have equal anchors and meet in one
+task. Neighbours mostly share their anchor and travel together as a phrase, so comparing with
+all earlier text takes a single shuffle.
 """
 
 from __future__ import annotations
