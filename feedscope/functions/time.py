@@ -13,6 +13,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 # A capture file is named PREFIX-MILLIS-N, optionally below folders.
 FILE_MILLIS = r"\A.+-([0-9]+)-[0-9]+\z"
+# Date, time and zone. Without one of them the day or the session's zone would decide.
+INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +39,9 @@ def iso_weekday(ts: Column | str) -> Column:
 
 
 def iso_instant(s: Column | str) -> Column:
-    """An ISO-8601 instant such as '2026-03-02T03:25:03.370Z'; null when unreadable."""
-    return F.try_to_timestamp(_col(s))
+    """An ISO-8601 instant such as '2026-03-02T03:25:03.370Z'; null when unreadable, or
+    without a full date, a time to the second and a zone."""
+    return F.when(_col(s).rlike(INSTANT), F.try_to_timestamp(_col(s)))
 
 
 def base_name(path: Column | str) -> Column:

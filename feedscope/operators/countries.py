@@ -5,80 +5,68 @@ the text equals it ignoring case, and the characters around it, if any, are not
 Unicode letters, digits or '_'. Occurrences are taken left to right without overlap,
 and the longest name wins at each start, so 'Isles of Tam' names only that country.
 
-The country list is a small fixed dimension: its lower-cased names are collected
-(after a size check) into one alternation, longest first, which the JVM regex engine
-scans once per text. A map literal turns each matched name back into its country.
+Names are looked up by the word that the fewest of them hold, which a text must hold as
+well. Only the few names found this way are then searched for in the text itself, so the
+number of names hardly matters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.places import first_place, is_geotagged
-from feedscope.runtime import collect_bounded
+from feedscope.runtime import broadcast_if_small, cut_lineage
 
 WORD = r"[\p{L}\p{Nd}_]"
-
-
-def _regex_literal(s: str) -> str:
-    return "".join(ch if ch.isalnum() or ch == " " or not ch.isascii() else "\\" + ch for ch in s)
-
-
-def _alternation(names: list[str]) -> str:
-    """Names grouped by first character, longest first inside each group, so the regex
-    engine tries one group per word start instead of every name."""
-    groups: dict[str, list[str]] = {}
-    for n in names:
-        groups.setdefault(n[0], []).append(n[1:])
-    parts = []
-    for first in sorted(groups):
-        rests = sorted(groups[first], key=lambda r: (-len(r), r))
-        parts.append(_regex_literal(first) + "(?:" + "|".join(_regex_literal(r) for r in rests) + ")")
-    return "(?:" + "|".join(parts) + ")"
+# Words, and single characters of names that hold no word.
+PART = WORD + r"++|[^\s\p{L}\p{Nd}_]"
 
 
 def country_names(countries: DataFrame) -> DataFrame:
-    """(name, referenced): every lower-cased name and alternative name of each country."""
+    """Every lower-cased name and alternative name, with the countries that bear it."""
     alt = F.coalesce(F.col("alt_names"), F.array().cast("array<string>"))
-    return (
-        countries.select(
-            F.col("name").alias("referenced"),
-            F.explode(F.array_union(F.array(F.col("name")), alt)).alias("alias"),
-        )
-        .filter(F.col("alias").isNotNull() & (F.col("alias") != ""))
-        .select(F.lower("alias").alias("name"), "referenced")
-        .distinct()
-    )
+    aliases = countries.select("name", F.explode(F.array_append(alt, F.col("name"))).alias("alias"))
+    return aliases.filter("alias != ''").groupBy(F.lower("alias").alias("name")).agg(F.collect_set("name").alias("countries"))
+
 
+def _by_rarest_part(names: DataFrame) -> DataFrame:
+    """``name`` (with its countries) by the ``part`` of it that the fewest names hold."""
+    parts = names.select(F.struct("name", "countries").alias("name"),
+                         F.explode(F.array_distinct(F.regexp_extract_all("name", F.lit(PART), 0))).alias("part"))
+    held = F.count("*").over(Window.partitionBy("part"))
+    # Punctuation is common in texts, so a word comes first.
+    rarity = F.struct(~F.col("part").rlike(WORD), "held", -F.length("part"), "part")
+    return parts.withColumn("held", held).groupBy("name").agg(F.min_by("part", rarity).alias("part"))
 
-def mentioned_countries(countries: DataFrame) -> Column:
-    """An expression giving the distinct countries each row's ``data.text`` names."""
-    rows = collect_bounded(country_names(countries))
-    if rows is None:
-        raise ValueError("the country list exceeds the bound for in-row name matching")
-    if not rows:
-        return F.array().cast("array<string>")
-    by_name: dict[str, list[str]] = {}
-    for r in rows:
-        by_name.setdefault(r["name"], []).append(r["referenced"])
-    names = sorted(by_name, key=lambda n: (-len(n), n))
-    pattern = "(?<!" + WORD + ")" + _alternation(names) + "(?!" + WORD + ")"
-    lookup = F.create_map(
-        *[x for n in names for x in (F.lit(n), F.array(*[F.lit(c) for c in sorted(set(by_name[n]))]))]
+
+def _named(text: str, names: str):
+    """The countries whose names occur in ``text``, of an array of names with countries."""
+    quoted = F.transform(
+        F.array_sort(F.transform(names, lambda n: F.struct(-F.length(n["name"]), n["name"].alias("name")))),
+        lambda n: F.concat(F.lit("\\Q"), F.replace(n["name"], F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")),
     )
-    found = F.regexp_extract_all(F.lower(F.col("data.text")), F.lit(pattern), 0)
-    return F.array_distinct(F.flatten(F.transform(found, lambda m: lookup[m])))
+    pattern = F.concat(F.lit("(?<!" + WORD + ")(?:"), F.array_join(quoted, "|"), F.lit(")(?!" + WORD + ")"))
+    found = F.regexp_extract_all(text, pattern, 0)
+    return F.array_distinct(F.flatten(F.filter(names, lambda n: F.array_contains(found, n["name"]))["countries"]))
 
 
 def post_country_pairs(posts: DataFrame, countries: DataFrame, with_origin: bool = False) -> DataFrame:
-    """One row per (stored row, named country): post_id, referenced[, origin]."""
-    cols = ["post_id"]
+    """Each country that a text of a post names: post_id, referenced[, origin].
+
+    Posts meet the names by their words, while these are few by a broadcast, and only posts
+    that may name a country move on with their text.
+    """
+    names = cut_lineage(_by_rarest_part(country_names(countries)))
     base = posts.filter(F.col("data.text").isNotNull())
+    keys = ["post_id"]
     if with_origin:
         base = base.filter(is_geotagged())
-        cols.append(first_place("country").alias("origin"))
-    return base.select(*cols, F.explode(mentioned_countries(countries)).alias("referenced"))
+        keys.append("origin")
+    rows = base.select("post_id", first_place("country").alias("origin"), F.lower("data.text").alias("text")).select(*keys, "text")
+    parts = rows.select("*", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PART), 0))).alias("part"))
+    likely = parts.join(broadcast_if_small(names), "part").groupBy(*keys, "text").agg(F.collect_set("name").alias("names"))
+    return likely.select(*keys, F.explode(_named("text", "names")).alias("referenced"))
 
 
 def referenced_countries(posts: DataFrame, countries: DataFrame) -> DataFrame:

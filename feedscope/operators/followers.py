@@ -75,17 +75,27 @@ def follower_growth_by_language(posts: DataFrame, obs: DataFrame) -> DataFrame:
     )
 
 
-def handle_reshare_network(posts: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Distinct posts in which an author reshares a watched account, under any handle that
-    the account has had."""
+def _reshares(posts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each post in which an author reshares a watched account, under any handle that the
+    account has had."""
     handles = elements(snapshots).select(F.col("id").alias("account_id"), F.lower("username").alias("handle")).filter(
         F.col("account_id").isNotNull() & F.col("handle").isNotNull()
     ).distinct()
     reshares = posts.select(
         "post_id", F.col("author_id").alias("resharer_id"), F.explode(retweet_source_list("data.text")).alias("source")
     ).withColumn("handle", F.lower("source"))
-    pairs = reshares.join(handles, "handle").groupBy("account_id", "resharer_id").agg(
-        F.count_distinct("post_id").alias("reshares")
-    )
+    return reshares.join(handles, "handle").select("post_id", "resharer_id", "account_id")
+
+
+def handle_reshare_network(posts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Distinct posts in which an author reshares a watched account."""
+    pairs = _reshares(posts, snapshots).groupBy("account_id", "resharer_id").agg(F.count_distinct("post_id").alias("reshares"))
     names = latest_accounts(snapshots).select(F.col("id").alias("account_id"), "username")
     return pairs.join(names, "account_id").select("account_id", "username", "resharer_id", "reshares")
+
+
+def reshare_links(posts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Who reshares whom: distinct links from the ``source`` that reshares to the ``target``;
+    reshares of one's own posts are left out."""
+    links = _reshares(posts, snapshots).select(F.col("resharer_id").alias("source"), F.col("account_id").alias("target"))
+    return links.filter("source != target").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.time import utc_date
 from feedscope.operators import accounts, followers
+from feedscope.operators.influence import influence_rank
 from feedscope.operators.stored import append_new_keys, merge_latest
 from feedscope.runtime import job_dir
 from feedscope.sources.tables import read_table
@@ -143,6 +144,12 @@ def handle_reshare_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.handle_reshare_network(read_table(spark, data_dir, "posts"), _snaps(spark, data_dir))
 
 
+def reshare_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by their influence in the reshare network, in which a reshare by an
+    influential account weighs more."""
+    return influence_rank(followers.reshare_links(read_table(spark, data_dir, "posts"), _snaps(spark, data_dir)))
+
+
 # Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
 _ELEMENTS = """
   el AS (SELECT snapshot_file, captured_at, CAST(generate_subscripts(data, 1) AS INTEGER) AS position,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.places import first_place, is_geotagged
 from feedscope.functions.text import term_occurrences
-from feedscope.operators import countries, posts as post_ops, rules, text
+from feedscope.operators import countries, post_languages, posts as post_ops, rules, text
 from feedscope.operators.expansion import expand_hashtags
 from feedscope.operators.stored import complete_folders
 from feedscope.runtime import job_dir
@@ -143,6 +143,11 @@ def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_match_counts(_posts(spark, data_dir), read_table(spark, data_dir, "stream_rules"))
 
 
+def fill_unknown_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely language of posts that the feed left undetermined."""
+    return post_languages.fill_unknown_languages(_posts(spark, data_dir))
+
+
 def sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     return post_ops.sample_posts(_posts(spark, data_dir), fraction)
 
