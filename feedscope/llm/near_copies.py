@@ -2,10 +2,11 @@
 
 Documents with the same set of shingles form a class, and only one document of each class
 is compared with others. Band buckets propose pairs in two steps. First each document is
-checked against one pivot, the smallest document of the bucket it shares most often. Then
-only documents whose buckets still hold several components are checked against the rest
-of those buckets. A group of copies so needs about as many checks as it has members, and
-no link that joins two groups is lost. Parity sketches rule out most of the rest without
+checked against one pivot, that of the buckets it shares most often; a bucket's pivot is the
+document that meets the most others in all its buckets. Then only documents whose buckets
+still hold several components are checked against the rest of those buckets. A group of
+copies so needs about as many checks as it has members, and no link that joins two groups
+is lost. Parity sketches rule out most of the rest without
 error, and every link is confirmed on the full sets.
 """
 
@@ -169,14 +170,17 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
             "links",
         )
 
-    pivots = buckets.groupBy("bucket").agg(F.min("id").alias("a"))
+    # The document that meets the most others is the likeliest to be similar to them all.
+    meets = buckets.join(buckets.groupBy("bucket").count(), "bucket").groupBy("id").agg(F.sum("count").alias("meets"))
+    pivots = buckets.join(meets, "id").groupBy("bucket").agg(F.max_by("id", F.struct("meets", -F.col("id"))).alias("a"))
     tried = runtime.store(
         buckets.join(pivots, "bucket")
         .where("id != a")
         .groupBy("id", "a")
         .count()
         .groupBy(F.col("id").alias("b"))
-        .agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")),
+        .agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
         "pairs",
     )
     links = confirmed(tried)
