@@ -148,6 +148,14 @@ def account_growth(obs: DataFrame) -> DataFrame:
     )
 
 
+def growth_history(rows: DataFrame) -> DataFrame:
+    """The observation of each (id, captured_at) among account elements with an id, with what
+    changed since the one before."""
+    w = Window.partitionBy("id").orderBy("captured_at")
+    changes = {new: F.col(c) - F.lag(c).over(w) for new, c in (("tweet_delta", "tweet_count"), ("follower_delta", "followers_count"))}
+    return first_observations(rows).withColumns(changes)
+
+
 def username_history(obs: DataFrame) -> DataFrame:
     """Runs of consecutive observations with the same username, as validity intervals."""
     w = Window.partitionBy("id").orderBy("captured_at")
@@ -200,18 +208,18 @@ def follower_growth_regression(growth: DataFrame) -> DataFrame:
     )
 
 
+def latest_elements(rows: DataFrame) -> DataFrame:
+    """Of account elements with an id, the current one per id: the greatest captured_at, then
+    smallest snapshot_file, then earliest position. A ``min`` over a struct led by the
+    negated capture time keeps this a map-side-combinable aggregate."""
+    key = F.struct((-F.unix_micros("captured_at")).alias("k"), "snapshot_file", *_PAYLOAD, "captured_at")
+    return rows.groupBy("id").agg(F.min(key).alias("b")).select("b.snapshot_file", "b.captured_at", "id", *(f"b.{c}" for c in _PAYLOAD))
+
+
 def latest_accounts(snapshots: DataFrame) -> DataFrame:
-    """Current state per id: the greatest captured_at, then smallest snapshot_file,
-    then earliest position. A ``min`` over a struct led by the negated capture time
-    keeps this a map-side-combinable aggregate."""
-    el = elements(snapshots).filter(F.col("id").isNotNull())
-    key = F.struct(
-        (-F.unix_micros("captured_at")).alias("k"), "snapshot_file", "position",
-        "username", "name", *METRICS, "captured_at",
-    )
-    return el.groupBy("id").agg(F.min(key).alias("b")).select(
-        "id", "b.username", "b.name", *[f"b.{m}" for m in METRICS], "b.captured_at"
-    )
+    """Current state per id."""
+    latest = latest_elements(elements(snapshots).filter(F.col("id").isNotNull()))
+    return latest.select("id", "username", "name", *METRICS, "captured_at")
 
 
 def watch_names(watchlist: DataFrame) -> DataFrame:

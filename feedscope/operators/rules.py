@@ -54,6 +54,21 @@ def rule_match_counts(posts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def audit_deliveries(landed: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule, the distinct posts of filtered feeds that list it (``delivered``), and
+    those whose text really matches it (``confirmed``). Rules that delivered nothing and
+    listed rules that are not known have a row too."""
+    listed = landed.select("post_id", rule_tokens("text").alias("tokens"), F.explode(F.array_distinct("rule_ids")).alias("rule_id"))
+    terms = rule_terms(rules).select("rule_id", "term")
+    holds = F.coalesce(F.array_contains("tokens", F.col("term")), F.lit(False))
+    # One row per rule and post first, which also thins out a rule that lists most posts.
+    posts = listed.join(terms, "rule_id", "left").filter("rule_id is not null").groupBy("rule_id", "post_id").agg(F.bool_or(holds).alias("holds"))
+    counts = posts.groupBy("rule_id").agg(F.count("*").alias("delivered"), F.count_if("holds").alias("confirmed"))
+    return rules.select("rule_id", "value", "tag").join(counts, "rule_id", "full").select(
+        "rule_id", "value", "tag", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("delivered", "confirmed"))
+    )
+
+
 def rule_row_counts(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Stored rows matching each rule (a running total on a stream)."""
     return match_rules(posts, rules, ["post_id"]).groupBy("rule_id", "tag").agg(

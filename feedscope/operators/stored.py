@@ -4,7 +4,7 @@ Plain Parquet folders, written through Spark's commit protocol so a file is visi
 only once its task commits. A keyed table is kept as numbered folders (``v000001``,
 ...) that count once complete, so a failed run leaves the last good state readable and a
 rerun of the same input gives the same content. A table that only takes new keys gains
-a folder with the new rows for each merge; one whose rows change gains a whole new version.
+a folder with the new rows for each merge; ``buckets`` keeps tables whose rows change.
 """
 
 from __future__ import annotations
@@ -44,12 +44,6 @@ def _version(root: str, n: int) -> str:
     return f"{root}/v{n:06d}"
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest version of a table whose rows change."""
-    versions = complete_folders(spark, root, "v")
-    return spark.read.parquet(_version(root, versions[-1])) if versions else None
-
-
 def read_inserted(spark: SparkSession, root: str) -> DataFrame | None:
     """All rows of a table that only takes new keys."""
     versions = complete_folders(spark, root, "v")
@@ -70,21 +64,6 @@ def merge_insert_only(root: str, updates: DataFrame, key: str) -> DataFrame:
     return read_inserted(updates.sparkSession, root)
 
 
-def merge_latest(root: str, updates: DataFrame, key: str, order: list) -> DataFrame:
-    """Upsert by ``key`` keeping, per key, the row whose ``order`` expressions are
-    smallest (lead with a negated time to prefer the newest), stored or new alike, so
-    an update captured earlier never replaces a newer stored row."""
-    spark = updates.sparkSession
-    current = read_current(spark, root)
-    both = updates if current is None else current.unionByName(updates)
-    cols = both.columns
-    rank_key = F.struct(*order)
-    best = both.groupBy(key).agg(F.min(F.struct(rank_key.alias("_k"), *[F.col(c) for c in cols if c != key])).alias("b"))
-    merged = best.select(key, *[f"b.{c}" for c in cols if c != key]).select(*cols)
-    write_next(merged, root)
-    return read_current(spark, root)
-
-
 def not_stored(df: DataFrame, stored: DataFrame, keys: list[str], date: str, dates: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``keys`` are not in ``stored``. The keys settle the partition
     column ``date``, so only partitions within the span of ``dates`` are read."""

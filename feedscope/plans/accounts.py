@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.time import utc_date
-from feedscope.operators import accounts, followers
+from feedscope.operators import accounts, followers, sessions
+from feedscope.operators.buckets import merge_buckets, read_buckets
 from feedscope.operators.influence import influence_rank
-from feedscope.operators.stored import append_new_keys, merge_latest
+from feedscope.operators.stored import append_new_keys
 from feedscope.runtime import job_dir
 from feedscope.sources.tables import read_table
 
@@ -114,15 +115,12 @@ def follower_leaderboard_report(spark: SparkSession, data_dir: str, n: int = 100
 
 def merge_latest_account_metrics(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert every account observation into a current-state table keyed by id; an
-    observation captured earlier never replaces a newer one."""
+    observation captured earlier never replaces a newer one. Only buckets with accounts of
+    the snapshots are written again."""
     root = table_dir or job_dir(spark, "account_current")
-    el = accounts.elements(_snaps(spark, data_dir)).filter(F.col("id").isNotNull())
-    updates = el.select(
-        "id", "username", "name", *accounts.METRICS, "captured_at", "snapshot_file", "position"
-    )
-    order = [-F.unix_micros("captured_at"), F.col("snapshot_file"), F.col("position")]
-    merged = merge_latest(root, updates, "id", order)
-    return merged.select("id", "username", "name", *accounts.METRICS, "captured_at")
+    updates = accounts.elements(_snaps(spark, data_dir)).filter(F.col("id").isNotNull())
+    merge_buckets(root, updates, "id", accounts.latest_elements)
+    return read_buckets(spark, root, updates.schema).select("id", "username", "name", *accounts.METRICS, "captured_at")
 
 
 def followers_around_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +142,13 @@ def handle_reshare_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.handle_reshare_network(read_table(spark, data_dir, "posts"), _snaps(spark, data_dir))
 
 
+def posting_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
+    """Bursts of posts by each author, with the follower counts before and after."""
+    return sessions.posting_sessions(
+        read_table(spark, data_dir, "posts"), accounts.observations(_snaps(spark, data_dir)), gap_seconds
+    )
+
+
 def reshare_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by their influence in the reshare network, in which a reshare by an
     influential account weighs more."""
@@ -319,6 +324,23 @@ SELECT post_id, author_id, any_value(created_at) AS created_at,
 FROM p JOIN s ON id = author_id WHERE nth = 1 AND created IS NOT NULL GROUP BY post_id, author_id
 """
 
+POSTING_SESSIONS_SQL = f"""
+WITH {_OBSERVATIONS},
+  s AS (SELECT id, timezone('UTC', captured_at) AS seen, followers_count FROM o WHERE followers_count IS NOT NULL),
+  p AS (SELECT author_id, {_CREATED} AS created,
+               row_number() OVER (PARTITION BY post_id ORDER BY captured_at, source_file, line_no) AS nth FROM posts),
+  q AS (SELECT author_id, created, created - lag(created) OVER (PARTITION BY author_id ORDER BY created) <= INTERVAL 30 MINUTE AS goes_on
+        FROM p WHERE nth = 1 AND created IS NOT NULL),
+  r AS (SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER
+               (PARTITION BY author_id ORDER BY created ROWS UNBOUNDED PRECEDING) AS n FROM q),
+  b AS (SELECT author_id, min(created) AS a, max(created) AS z, count(*) AS posts FROM r GROUP BY author_id, n)
+SELECT author_id, timezone('UTC', a) AS session_start, timezone('UTC', z) AS session_end, any_value(posts) AS posts,
+       arg_max(followers_count, seen) FILTER (WHERE seen <= a) AS followers_before,
+       arg_min(followers_count, seen) FILTER (WHERE seen > z) AS followers_after,
+       followers_after - followers_before AS follower_change
+FROM b LEFT JOIN s ON id = author_id GROUP BY author_id, a, z
+"""
+
 FOLLOWER_GROWTH_BY_LANGUAGE_SQL = f"""
 WITH {_OBSERVATIONS},
   i AS (SELECT id, timezone('UTC', captured_at) AS seen, followers_count - lag(followers_count) OVER w AS change,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.time import file_time, utc_date
-from feedscope.operators import posts as post_ops
+from feedscope.operators import posts as post_ops, rules
 from feedscope.operators.stored import _fs, merge_insert_only, not_stored
 from feedscope.runtime import job_dir
 from feedscope.sources import feeds
@@ -53,6 +53,12 @@ def quarantined_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.quarantined_lines(feeds.classify_lines(feeds.published(_lines(spark, data_dir))))
 
 
+def filtered_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the posts of filtered feeds hold the rules they were delivered for."""
+    landed = feeds.landed_posts(feeds.classify_lines(feeds.published(_lines(spark, data_dir))))
+    return rules.audit_deliveries(landed, read_table(spark, data_dir, "stream_rules"))
+
+
 def feed_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_file_stats(_lines(spark, data_dir))
 
@@ -163,3 +169,15 @@ SELECT source_file, line_no, CAST(line ->> '$.data.id' AS BIGINT) AS post_id,
                       lambda r: TRY_CAST(r.id AS BIGINT)) AS rule_ids
 FROM t
 """
+
+FILTERED_FEED_AUDIT_SQL = rf"""
+WITH l AS ({LAND_FEED_FILES_SQL}),
+  d AS (SELECT DISTINCT post_id, text, unnest(rule_ids) AS rule_id FROM l),
+  m AS (SELECT d.rule_id, post_id, list_contains(regexp_extract_all(lower(text), '#?[\p{{L}}\p{{Nd}}_]+'),
+                                                 nullif(lower(regexp_replace(value, '^\s+|\s+$', '', 'g')), '')) AS holds
+        FROM d LEFT JOIN stream_rules r ON r.rule_id = d.rule_id WHERE d.rule_id IS NOT NULL),
+  n AS (SELECT rule_id, count(DISTINCT post_id) AS delivered, count(DISTINCT post_id) FILTER (WHERE holds) AS confirmed
+        FROM m GROUP BY rule_id)
+SELECT coalesce(r.rule_id, n.rule_id) AS rule_id, value, tag, coalesce(delivered, 0) AS delivered, coalesce(confirmed, 0) AS confirmed
+FROM stream_rules r FULL JOIN n ON n.rule_id = r.rule_id
+"""

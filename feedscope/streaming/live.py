@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from feedscope.functions.text import hashtags
 from feedscope.functions.time import iso_instant, utc_hour
 from feedscope.operators import accounts, geo, rules, text
+from feedscope.operators.buckets import merge_buckets, read_buckets
+from feedscope.operators.stored import delete_folder
 from feedscope.runtime import job_dir
 from feedscope.sources import feeds
 from feedscope.sources.files import read_post_json
 from feedscope.sources.tables import read_table, stream_table
-from feedscope.streaming import sinks
+from feedscope.streaming import places, sinks
 
 
 def _run(query) -> None:
@@ -122,17 +124,45 @@ def windowed_hashtag_counts_stream(spark: SparkSession, data_dir: str, work_dir:
                        "window_start timestamp, hashtag string, rows bigint")
 
 
+def account_growth_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that merges snapshots into a history of accounts with their
+    changes. Only buckets with accounts of the batch are worked out and written again; what
+    this run wrote before is deleted once two later merges have replaced it."""
+    replaced: list[list[str]] = []
+    written: set[int] = set()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = accounts.elements(batch).filter(F.col("id").isNotNull())
+        old = merge_buckets(root, rows, "id", accounts.growth_history, batch_id + 1)
+        written.add(batch_id + 1)
+        replaced.append([f for f in old if int(f.split("/")[-2].removeprefix("v")) in written])
+        if len(replaced) > 1:
+            for folder in replaced.pop(0):
+                delete_folder(spark, folder)
+
+    return write
+
+
 def live_account_growth(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-account deltas maintained as snapshot files stream in, in any order.
-
-    The stream appends what it sees of each account, and the deltas are taken over all
-    that is stored, so a late snapshot corrects the delta that follows it.
-    """
+    """Per-account deltas maintained as snapshot files stream in, in any order: a snapshot that
+    arrives late also corrects the delta that follows it."""
     work = _work(spark, "account_growth", work_dir)
-    seen = accounts.elements(stream_table(spark, data_dir, "snapshots", max_files_per_trigger))
-    stored = _append_job(seen.filter(F.col("id").isNotNull()), spark, work)
-    return accounts.account_growth(accounts.first_observations(stored))
+    stream = stream_table(spark, data_dir, "snapshots", max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{work}/_checkpoint")
+    _run(writer.foreachBatch(account_growth_writer(f"{work}/out")).trigger(availableNow=True).start())
+    stored = "id bigint, captured_at timestamp, username string, tweet_delta bigint, follower_delta bigint"
+    return read_buckets(spark, f"{work}/out", stored).withColumnRenamed("username", "Username")
+
+
+def live_expand_places(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each post's place, with both posts and places read as streams, in any order."""
+    work = _work(spark, "expand_places", work_dir)
+    posts, known = (stream_table(spark, data_dir, t, max_files_per_trigger) for t in ("posts", "places"))
+    _run(places.start_expand_places(posts, known, f"{work}/out", f"{work}/_checkpoint"))
+    return places.read_expanded(spark, f"{work}/out")
 
 
 def stream_posts_json(spark: SparkSession, folder: str, work_dir: str | None = None,

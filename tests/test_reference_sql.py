@@ -73,6 +73,8 @@ CASES = {
     "followers_around_posts": (accounts.followers_around_posts, accounts.FOLLOWERS_AROUND_POSTS_SQL),
     "follower_growth_by_language": (accounts.follower_growth_by_language, accounts.FOLLOWER_GROWTH_BY_LANGUAGE_SQL),
     "handle_reshare_network": (accounts.handle_reshare_network, accounts.HANDLE_RESHARE_NETWORK_SQL),
+    "posting_sessions": (accounts.posting_sessions, accounts.POSTING_SESSIONS_SQL),
+    "filtered_feed_audit": (feeds.filtered_feed_audit, feeds.FILTERED_FEED_AUDIT_SQL),
     "land_feed_files": (feeds.land_feed_files, feeds.LAND_FEED_FILES_SQL),
 }
 

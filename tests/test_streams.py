@@ -55,6 +55,7 @@ CASES = [
     ("live_rule_match_counts", live.live_rule_match_counts, None, "posts", None),
     ("windowed_hashtag_counts_stream", live.windowed_hashtag_counts_stream, None, "posts", None),
     ("live_account_growth", live.live_account_growth, accounts.account_growth, "snapshots", None),
+    ("live_expand_places", live.live_expand_places, geo.expand_places, "posts", None),
     ("live_land_feed_files", live.live_land_feed_files, feeds.land_feed_files, "feed_lines", None),
 ]
 
@@ -84,6 +85,8 @@ def _batch_expected(spark, name, full):
                 .groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("rows")))
     if name == "live_account_growth":
         return accounts.account_growth(spark, full)
+    if name == "live_expand_places":
+        return geo.expand_places(spark, full)
     if name == "live_land_feed_files":
         return feeds.land_feed_files(spark, full)
     raise KeyError(name)
