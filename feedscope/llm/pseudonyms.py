@@ -9,11 +9,13 @@ is built from Spark's column functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_SETTING = "spark.feedscope.pseudonymKey"
 ROUNDS = 8
 _DAYS, _WIDE = 73_049, 4_297  # days of the years 1900 to 2099; 17 times 4297
 
@@ -238,6 +240,8 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     addresses, days of 1900 to 2099 and payment card numbers with a right check digit.
     What looks alike but isn't valid stays. A null text stays null with no replacements;
     other columns, null or not, are unchanged, except that n_replaced is written anew.
+    Empty and very long texts are treated like others, and an empty table stays empty. Who
+    knows the ``key`` can undo the pseudonyms.
     """
     text = F.col(f"`{text_col}`")
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, key))
@@ -251,11 +255,14 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     none = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
     # Most texts hold neither a digit nor an @ and need no further look.
     result = F.when(text.rlike("[0-9@]"), written).otherwise(none)
-    kept = [documents[f"`{c}`"] for c in documents.columns if c != "n_replaced"]
+    kept = [documents[f"`{c}`"] for c in documents.columns if c.lower() != "n_replaced"]
     marked = documents.select(*kept, result.alias("n_replaced"))
     return marked.withColumns({text_col: F.col("n_replaced.text"), "n_replaced": F.col("n_replaced.n")})
 
 
-def pseudonymised_documents(spark: SparkSession, table_dir: str, key: str = "change-this-key") -> DataFrame:
-    """All documents with personal data replaced."""
+def pseudonymised_documents(spark: SparkSession, table_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced. The key comes from the Spark setting
+    ``spark.feedscope.pseudonymKey``; without one, a new key is drawn that nobody learns, and
+    pseudonyms are linked within this result only."""
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymise(spark.read.parquet(f"{table_dir}/documents.parquet"), key)
