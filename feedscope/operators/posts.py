@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.time import (
@@ -13,6 +13,7 @@ from feedscope.functions.time import (
     utc_date,
     utc_hour,
 )
+from feedscope.runtime import broadcast_if_small, store
 
 
 def earliest_rows(posts: DataFrame, payload: list[str]) -> DataFrame:
@@ -47,6 +48,22 @@ def sample_posts(posts: DataFrame, fraction: float = 0.01) -> DataFrame:
     )
 
 
+def sample_posts_by_language(posts: DataFrame, k: int = 100) -> DataFrame:
+    """``k`` posts of each language, or all where there are fewer: those whose ids have the
+    lowest MD5. Posts are taken as ``earliest_rows`` keeps them.
+
+    Each task passes on its own lowest ``k`` of a language only, and texts are fetched for the
+    chosen posts alone.
+    """
+    kept = earliest_rows(posts.withColumn("lang", F.col("data.lang")), ["lang"])
+    lowest = Window.partitionBy("lang").orderBy(F.md5(F.col("post_id").cast("string")), "post_id")
+    chosen = kept.withColumn("nth", F.row_number().over(lowest)).filter(F.col("nth") <= k)
+    row = ["post_id", "captured_at", "source_file", "line_no"]
+    chosen = broadcast_if_small(store(chosen.select(*row, "lang"), "language-sample"))
+    texts = posts.select(*row, F.col("data.text").alias("text")).join(chosen, row)
+    return texts.select("post_id", "lang", "text").dropDuplicates(["post_id"])
+
+
 def late_posts(posts: DataFrame, threshold_seconds: int = 60) -> DataFrame:
     """Stored rows captured more than ``threshold_seconds`` after their creation."""
     created = iso_instant("data.created_at")
@@ -84,5 +101,6 @@ __all__ = [
     "late_posts",
     "sample_bucket",
     "sample_posts",
+    "sample_posts_by_language",
     "with_file_time",
 ]

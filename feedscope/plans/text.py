@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.places import first_place, is_geotagged
 from feedscope.functions.text import term_occurrences
-from feedscope.operators import countries, post_languages, posts as post_ops, rules, text
+from feedscope.operators import countries, expressions, post_languages, posts as post_ops, reach, rules, text
 from feedscope.operators.expansion import expand_hashtags
 from feedscope.operators.stored import complete_folders
 from feedscope.runtime import job_dir
 from feedscope.sources.tables import read_table, stream_table
 
 SOCCER_TERMS = ("fútbol", "soccer")  # 'fútbol' with precomposed ú
+TOPICS = (
+    (1, "(soccer OR fútbol) -#america"),
+    (2, '"north arvenia" OR "isles of tam"'),
+    (3, "#america -(soccer OR #cupfinal) OR #matchnight #newmusic"),
+)
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +144,11 @@ def posts_matching_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.posts_matching_rules(_posts(spark, data_dir), read_table(spark, data_dir, "stream_rules"))
 
 
+def posts_matching_expressions(spark: SparkSession, data_dir: str, topics=TOPICS) -> DataFrame:
+    """Posts that fit filter expressions, each given with its rule_id."""
+    return expressions.posts_matching_expressions(_posts(spark, data_dir), topics)
+
+
 def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_match_counts(_posts(spark, data_dir), read_table(spark, data_dir, "stream_rules"))
 
@@ -152,6 +162,21 @@ def sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.01) ->
     return post_ops.sample_posts(_posts(spark, data_dir), fraction)
 
 
+def sample_posts_by_language(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return post_ops.sample_posts_by_language(_posts(spark, data_dir), k)
+
+
+def hashtag_reach_by_week(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Estimated accounts that used each hashtag in the week up to each day. The summaries of
+    the days are stored by day, for other spans as well."""
+    root = table_dir or job_dir(spark, "hashtag_authors")
+    posts = _posts(spark, data_dir)
+    daily = reach.daily_authors(posts)
+    daily.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(root)
+    last = posts.agg(F.max(reach.created_day())).first()[0]
+    return reach.authors_in_span(spark.read.schema(daily.schema).parquet(root), last)
+
+
 def late_posts(spark: SparkSession, data_dir: str, threshold_seconds: int = 60) -> DataFrame:
     return post_ops.late_posts(_posts(spark, data_dir), threshold_seconds)
 
@@ -385,6 +410,37 @@ SELECT post_id,
 FROM m GROUP BY post_id
 """
 
+_SPACED_TOKENS = r"' ' || array_to_string(regexp_extract_all(lower(data.text), '#?[\p{L}\p{Nd}_]+'), ' ') || ' '"
+
+POSTS_MATCHING_TOPICS_SQL = f"""
+WITH t AS (SELECT DISTINCT post_id, {_SPACED_TOKENS} AS s FROM posts WHERE data.text IS NOT NULL)
+SELECT DISTINCT post_id, 1 AS rule_id FROM t
+WHERE (contains(s, ' soccer ') OR contains(s, ' fútbol ')) AND NOT contains(s, ' #america ')
+UNION ALL
+SELECT DISTINCT post_id, 2 FROM t WHERE contains(s, ' north arvenia ') OR contains(s, ' isles of tam ')
+UNION ALL
+SELECT DISTINCT post_id, 3 FROM t
+WHERE (contains(s, ' #america ') AND NOT (contains(s, ' soccer ') OR contains(s, ' #cupfinal ')))
+   OR (contains(s, ' #matchnight ') AND contains(s, ' #newmusic '))
+"""
+
+SAMPLE_POSTS_BY_LANGUAGE_SQL = """
+WITH d AS (SELECT post_id, data.lang AS lang, data.text AS text,
+                  row_number() OVER (PARTITION BY post_id ORDER BY captured_at, source_file, line_no) AS copy
+           FROM posts)
+SELECT post_id, lang, text FROM d WHERE copy = 1
+QUALIFY row_number() OVER (PARTITION BY lang ORDER BY md5(CAST(post_id AS VARCHAR)), post_id) <= 100
+"""
+
+HASHTAG_AUTHORS_BY_WEEK_SQL = r"""
+WITH p AS (SELECT CAST(timezone('UTC', TRY_CAST(data.created_at AS TIMESTAMPTZ)) AS DATE) AS created, author_id,
+                  unnest(list_distinct(list_transform(regexp_extract_all(data.text, '#[\p{L}\p{Nd}_]+'), lambda t: lower(t)))) AS hashtag
+           FROM posts),
+  e AS (SELECT max(CAST(timezone('UTC', TRY_CAST(data.created_at AS TIMESTAMPTZ)) AS DATE)) AS last FROM posts),
+  s AS (SELECT created + CAST(unnest(range(7)) AS INTEGER) AS day, hashtag, author_id FROM p WHERE created IS NOT NULL)
+SELECT day, hashtag, count(DISTINCT author_id) AS authors FROM s, e WHERE day <= last GROUP BY day, hashtag
+"""
+
 SAMPLE_POSTS_SQL = """
 SELECT post_id, bucket FROM (
   SELECT post_id, CAST(('0x' || substr(md5(CAST(post_id AS VARCHAR)), 1, 8))::BIGINT % 10000 AS INTEGER) AS bucket

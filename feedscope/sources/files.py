@@ -29,6 +29,13 @@ def _below(spark: SparkSession, folder: str):
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
+    reader = (spark.readStream if stream else spark.read).option("recursiveFileLookup", "true")
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader
+
+
 def read_post_json(spark: SparkSession, folder: str, stream: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """One row for each line of the post files below ``folder`` that is not blank.
@@ -36,10 +43,7 @@ def read_post_json(spark: SparkSession, folder: str, stream: bool = False,
     ``source_file`` is the file's path below the folder. A line that is not exactly one JSON
     object is kept unchanged in ``corrupt`` and fills no other field.
     """
-    reader = (spark.readStream if stream else spark.read).option("recursiveFileLookup", "true")
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    lines = reader.format("text").load(folder).select(
+    lines = _reader(spark, stream, max_files_per_trigger).format("text").load(folder).select(
         _below(spark, folder).alias("source_file"), F.col("value").alias("line")
     )
     parsed = parse_lines(lines.filter(~F.col("line").rlike(BLANK)))
@@ -60,10 +64,12 @@ def read_post_json(spark: SparkSession, folder: str, stream: bool = False,
     )
 
 
-def read_snapshot_json(spark: SparkSession, folder: str) -> DataFrame:
+def read_snapshot_json(spark: SparkSession, folder: str, stream: bool = False,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Follower-lookup responses, one JSON object per file: (snapshot_file, captured_at, data).
     A file that is not such an object has null ``data``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    reader = _reader(spark, stream, max_files_per_trigger).option("wholetext", "true")
+    files = reader.format("text").load(folder)
     name = F.regexp_extract(_below(spark, folder), r"([^/]*)\z", 1)
     return files.select(
         name.alias("snapshot_file"),

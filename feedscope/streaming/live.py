@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import hashtags
 from feedscope.functions.time import iso_instant, utc_hour
-from feedscope.operators import accounts, geo, rules, text
+from feedscope.operators import accounts, geo, posts as post_ops, rules, text
 from feedscope.operators.buckets import merge_buckets, read_buckets
 from feedscope.operators.stored import delete_folder
 from feedscope.runtime import job_dir
 from feedscope.sources import feeds
-from feedscope.sources.files import read_post_json
+from feedscope.sources.files import read_post_json, read_snapshot_json
 from feedscope.sources.tables import read_table, stream_table
 from feedscope.streaming import places, sinks
 
@@ -172,6 +172,23 @@ def stream_posts_json(spark: SparkSession, folder: str, work_dir: str | None = N
     return _append_job(read_post_json(spark, folder, True, max_files_per_trigger), spark, work)
 
 
+def stream_snapshots_json(spark: SparkSession, folder: str, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed rows of follower-lookup files that keep arriving in ``folder``, each taken once."""
+    work = _work(spark, "snapshots_json", work_dir)
+    return _append_job(read_snapshot_json(spark, folder, True, max_files_per_trigger), spark, work)
+
+
+def live_sample_posts_by_language(spark: SparkSession, data_dir: str, k: int = 100, work_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same posts as ``sample_posts_by_language`` gives for all that has streamed in. An
+    earlier copy that arrives late can change a post's language, so all rows are kept."""
+    work = _work(spark, "language_sample", work_dir)
+    stream = stream_table(spark, data_dir, "posts", max_files_per_trigger)
+    row = ["post_id", "captured_at", "source_file", "line_no", F.struct("data.lang", "data.text").alias("data")]
+    return post_ops.sample_posts_by_language(_append_job(stream.select(*row), spark, work), k)
+
+
 def live_land_feed_files(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Land feed files continuously: posts and quarantined lines of published files are

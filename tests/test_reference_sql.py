@@ -75,6 +75,8 @@ CASES = {
     "handle_reshare_network": (accounts.handle_reshare_network, accounts.HANDLE_RESHARE_NETWORK_SQL),
     "posting_sessions": (accounts.posting_sessions, accounts.POSTING_SESSIONS_SQL),
     "filtered_feed_audit": (feeds.filtered_feed_audit, feeds.FILTERED_FEED_AUDIT_SQL),
+    "posts_matching_expressions": (text.posts_matching_expressions, text.POSTS_MATCHING_TOPICS_SQL),
+    "sample_posts_by_language": (text.sample_posts_by_language, text.SAMPLE_POSTS_BY_LANGUAGE_SQL),
     "land_feed_files": (feeds.land_feed_files, feeds.LAND_FEED_FILES_SQL),
 }
 
