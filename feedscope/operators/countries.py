@@ -12,10 +12,11 @@ number of names hardly matters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.places import first_place, is_geotagged
+from feedscope.functions.time import iso_instant, utc_hour
 from feedscope.runtime import broadcast_if_small, cut_lineage
 
 WORD = r"[\p{L}\p{Nd}_]"
@@ -51,19 +52,22 @@ def _named(text: str, names: str):
     return F.array_distinct(F.flatten(F.filter(names, lambda n: F.array_contains(found, n["name"]))["countries"]))
 
 
-def post_country_pairs(posts: DataFrame, countries: DataFrame, with_origin: bool = False) -> DataFrame:
-    """Each country that a text of a post names: post_id, referenced[, origin].
+def post_country_pairs(posts: DataFrame, countries: DataFrame, with_origin: bool = False,
+                       also: dict[str, Column] | None = None) -> DataFrame:
+    """Each country that a text of a post names: post_id, referenced[, origin] and the columns
+    named in ``also``.
 
     Posts meet the names by their words, while these are few by a broadcast, and only posts
     that may name a country move on with their text.
     """
     names = cut_lineage(_by_rarest_part(country_names(countries)))
     base = posts.filter(F.col("data.text").isNotNull())
-    keys = ["post_id"]
+    also = also or {}
+    keys = ["post_id", *also]
     if with_origin:
         base = base.filter(is_geotagged())
         keys.append("origin")
-    rows = base.select("post_id", first_place("country").alias("origin"), F.lower("data.text").alias("text")).select(*keys, "text")
+    rows = base.withColumns({"origin": first_place("country"), "text": F.lower("data.text"), **also}).select(*keys, "text")
     parts = rows.select("*", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PART), 0))).alias("part"))
     likely = parts.join(broadcast_if_small(names), "part").groupBy(*keys, "text").agg(F.collect_set("name").alias("names"))
     return likely.select(*keys, F.explode(_named("text", "names")).alias("referenced"))
@@ -104,3 +108,23 @@ def resident_vs_foreigner(posts: DataFrame, countries: DataFrame) -> DataFrame:
         "resident_share",
         F.col("residents") / (F.col("residents") + F.col("foreigners")).cast("double"),
     )
+
+
+def country_mentions_by_hour(posts: DataFrame, countries: DataFrame) -> DataFrame:
+    """post_id, UTC hour of creation and country named, with the number of stored rows."""
+    hour = utc_hour(iso_instant("data.created_at"))
+    created = posts.filter(hour.isNotNull())
+    keys = ["post_id", "hour", "referenced"]
+    return post_country_pairs(created, countries, also={"hour": hour}).groupBy(*keys).agg(F.count("*").alias("rows"))
+
+
+def leading_countries(mentions: DataFrame, hours: int = 24) -> DataFrame:
+    """For each full hour, the countries that most posts of the ``hours`` before it name."""
+    # Most posts have one hour, so few different sets of hours remain for each country.
+    by_post = mentions.groupBy("post_id", "referenced").agg(F.array_sort(F.collect_set("hour")).alias("created"))
+    alike = by_post.groupBy("referenced", "created").agg(F.count("*").alias("posts"))
+    later = lambda h: F.transform(F.sequence(F.lit(1), F.lit(hours)), lambda n: F.timestamp_seconds(F.unix_seconds(h) + n * 3600))
+    ends = F.array_distinct(F.flatten(F.transform("created", later)))
+    counts = alike.select(F.explode(ends).alias("as_of"), "referenced", "posts").groupBy("as_of", "referenced").agg(F.sum("posts").alias("count"))
+    best = F.rank().over(Window.partitionBy("as_of").orderBy(F.desc("count")))
+    return counts.withColumn("rank", best).filter("rank = 1").drop("rank")

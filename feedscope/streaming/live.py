@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import hashtags
 from feedscope.functions.time import iso_instant, utc_hour
-from feedscope.operators import accounts, geo, posts as post_ops, rules, text
+from feedscope.operators import accounts, countries, geo, posts as post_ops, rules, text
 from feedscope.operators.buckets import merge_buckets, read_buckets
 from feedscope.operators.stored import delete_folder
 from feedscope.runtime import job_dir
@@ -124,6 +124,18 @@ def windowed_hashtag_counts_stream(spark: SparkSession, data_dir: str, work_dir:
                        "window_start timestamp, hashtag string, rows bigint")
 
 
+def current_country_leader(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The country named most in the 24 hours before each full hour, ties included, while posts
+    stream in. A late post counts for every hour it belongs to, a repeated one only once."""
+    work = _work(spark, "country_leader", work_dir)
+    stream = stream_table(spark, data_dir, "posts", max_files_per_trigger)
+    known = read_table(spark, data_dir, "countries")
+    mentions = _totals_job(stream, lambda posts: countries.country_mentions_by_hour(posts, known), work, ["post_id", "hour", "referenced"],
+                           "post_id bigint, hour timestamp, referenced string, rows bigint")
+    return countries.leading_countries(mentions)
+
+
 def account_growth_writer(root: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that merges snapshots into a history of accounts with their
     changes. Only buckets with accounts of the batch are worked out and written again; what
