@@ -11,48 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedscope.llm import words
-
-SIZES = (1, 2, 3)  # bytes of the n-grams beside the one that opens them
+SIZES = (1, 2, 3)  # characters of the n-grams beside the one that opens them
 FEATURES = 1 << 16
 TRAIN_DOCUMENTS = 20_000  # labelled documents of each language that a model is fitted on, about
 _DRAWS = 1 << 30
 UNDETERMINED = "und"
 _PIECE = 1 << 18
-_FOLD = np.arange(256, dtype=np.uint32)
+_FOLD = np.arange(128, dtype=np.uint32)
 _FOLD[0x41:0x5B] = _FOLD[0x61:0x7B]
 _FOLD[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0x20
 
 
-def features(data: np.ndarray) -> Iterator[np.ndarray]:
-    """The hashed n-grams that begin at each byte, one array for each size. Case of A-Z,
-    digits and punctuation don't count. The last few bytes begin no full n-gram."""
-    data = _FOLD[data]
-    gram = data[: max(0, len(data) - max(SIZES))].copy()
+def features(characters: np.ndarray) -> Iterator[np.ndarray]:
+    """The hashed n-grams that begin at each character, given by code points, one array for
+    each size. The last few characters begin no full n-gram."""
+    gram = characters[: max(0, len(characters) - max(SIZES))].copy()
     for size in range(1, max(SIZES) + 1):
-        gram = gram * np.uint32(0x01000193) ^ data[size : size + len(gram)]
+        gram = gram * np.uint32(0x01000193) ^ characters[size : size + len(gram)]
         if size in SIZES:
             yield (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURES.bit_length() + 1)
 
 
-def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in one buffer with a blank before and enough behind each."""
+def _characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of all texts, with a blank before and some behind each, where each text
+    begins and ends, and the places whose n-grams would reach into the next text. Case of A-Z,
+    digits and punctuation don't count."""
     behind = " " * max(SIZES)
-    return words.text_buffer(pa.array([f" {t}{behind}" if t else behind for t in texts.to_pylist()], pa.large_string()))
+    padded = [f" {t or ''}{behind}" for t in texts]
+    data = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    bounds = np.concatenate(([0], np.cumsum([len(t) for t in padded], dtype=np.int64)))
+    across = (bounds[1:, None] - np.arange(max(SIZES), 0, -1)).ravel()
+    return np.where(data < 128, _FOLD[np.minimum(data, 127)], data), bounds, across
 
 
 def _count(languages: list[str]):
+    place = {lang: n for n, lang in enumerate(languages)}
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), FEATURES), np.int64)
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, _ = _padded(pa.array([text.as_py()], pa.large_string()))
+            texts: dict[str, list[str]] = {}
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                texts.setdefault(lang, []).append(text)
+            for lang, own in texts.items():
+                data, _, across = _characters(own)
+                total = np.zeros(FEATURES, np.int64)
                 for gram in features(data):
-                    totals[languages.index(lang)] += np.bincount(gram, minlength=FEATURES)
-        lang, gram = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lang), pa.array(gram), pa.array(totals[lang, gram])], ["lang", "gram", "n"]
-        )
+                    total += np.bincount(gram, minlength=FEATURES) - np.bincount(gram[across[across < len(gram)]], minlength=FEATURES)
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(seen), place[lang])), pa.array(seen), pa.array(total[seen])], ["lang", "gram", "n"]
+                )
 
     return count
 
@@ -96,7 +104,7 @@ def _score(model):
         table = model.value.log_probability
         languages = np.array(model.value.languages + [UNDETERMINED], object)
         for batch in batches:
-            data, bounds = _padded(batch.column(1))
+            data, bounds, across = _characters(batch.column(1).to_pylist())
             sums = np.zeros((len(bounds), len(languages) - 1))
             for first in range(0, len(data), _PIECE):
                 piece = data[first : first + _PIECE + max(SIZES)]
@@ -105,6 +113,7 @@ def _score(model):
                     scores = table[gram] if scores is None else scores + table[gram]
                 if not len(scores):
                     continue
+                scores[across[slice(*np.searchsorted(across, (first, first + len(scores))))] - first] = 0
                 inside = np.unique(np.clip(bounds[:-1] - first, 0, len(scores)))
                 inside = inside[inside < len(scores)]
                 inside = inside if len(inside) and inside[0] == 0 else np.concatenate(([0], inside))

@@ -243,3 +243,16 @@ def test_texts_without_letters_have_no_language(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "das"), (4, "the")], SCHEMA)
     got = languages.identify(rows, model, ["doc_id"]).collect()
     assert sorted((r.doc_id, r.lang_pred) for r in got) == [(1, "und"), (2, "und"), (3, "und"), (4, "de"), (4, "en")]
+
+
+def test_a_text_has_the_same_language_among_any_others(spark):
+    # Made-up words stand for two languages.
+    labelled = spark.createDataFrame([("ñandú año", "x"), ("nandu ano", "y"), ("ЖЖ", "z")] * 3, "text string, lang string")
+    model = languages.fit(labelled)
+    texts = ["ñandú", "ano", "Ж", "", None, "12", "año " * 100_000]
+    together = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = languages.identify(together, model, ["doc_id"]).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["x", "y", "z", "und", "und", "und", "x"]
+    alone = [languages.identify(together.where(f"doc_id = {n}"), model, ["doc_id"]).first() for n in range(3)]
+    assert alone == got[:3]
+    assert languages.identify(together.limit(0), model, ["doc_id"]).collect() == []
