@@ -231,7 +231,12 @@ def top_places_by_weekday(posts: DataFrame, k: int = 3) -> DataFrame:
 def place_region_counts(posts: DataFrame) -> DataFrame:
     """Geotagged rows by the region of their first place, ranked over all countries."""
     counts = geotagged(posts).groupBy(region(first_place("full_name")).alias("region")).count()
-    ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("count"))).cast("int"))
+    # Regions may be many, but few different counts are: only these are ranked in one task.
+    ahead = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("count").agg(F.count("*").alias("regions")).select(
+        "count", (1 + F.coalesce(F.sum("regions").over(ahead), F.lit(0))).cast("int").alias("rank")
+    )
+    ranked = counts.join(ranks, "count").select("region", "count", "rank")
     return ranked.orderBy(F.desc("count"), F.asc_nulls_last("region"))
 
 

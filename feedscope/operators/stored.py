@@ -34,6 +34,12 @@ def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end at ``path``."""
+    fs, success, _ = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(success)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself."""
     fs, hpath, _ = _fs(spark, path)

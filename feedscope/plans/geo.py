@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedscope.operators import geo
 from feedscope.operators.posts import with_file_time
+from feedscope.operators.stored import is_complete
 from feedscope.runtime import job_dir
 from feedscope.sources.tables import read_table
 
@@ -96,13 +97,15 @@ def capture_day_posts(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY
     """Posts captured on ``day``, the capture time taken from the file name.
 
     The posts are stored partitioned by capture date, and the day is read back with a
-    partition filter, so only that day's folder is scanned.
+    partition filter, so only that day's folder is scanned. A complete table that is there in
+    ``store_dir`` already is used as it is.
     """
     path = store_dir or job_dir(spark, "posts_by_capture_date")
-    posts = with_file_time(_posts(spark, data_dir)).select(
-        "post_id", "source_file", "file_time", "capture_date"
-    )
-    store_by_capture_date(posts, path)
+    if not is_complete(spark, path):
+        posts = with_file_time(_posts(spark, data_dir)).select(
+            "post_id", "source_file", "file_time", "capture_date"
+        )
+        store_by_capture_date(posts, path)
     day_value = dt.date.fromisoformat(day)
     return spark.read.parquet(path).filter(F.col("capture_date") == F.lit(day_value)).select(
         "post_id", "source_file", "file_time", "capture_date"

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedscope.operators.stored import merge_insert_only
-from feedscope.plans import accounts, feeds, text
+from feedscope.plans import accounts, feeds, geo, text
 from feedscope.sources.feeds import classify_lines, feed_file_stats
 from feedscope.sources.files import read_feed_text, read_post_json, read_snapshot_json
 from feedscope.streaming import live
@@ -145,3 +145,11 @@ def test_inserting_keeps_stored_rows_and_files(spark, scratch_dir):
     table = merge_insert_only(root, spark.createDataFrame([(2, "new"), (3, "c")], "k int, v string"), "k")
     assert sorted(map(tuple, table.collect())) == [(1, "a"), (2, "b"), (3, "c")]
     assert files == {f: os.stat(os.path.join(root, "v000001", f)).st_mtime_ns for f in files}
+
+
+def test_a_day_is_read_from_the_table_that_is_stored(spark, scratch_dir):
+    stored = os.path.join(scratch_dir, "by_day")
+    first = geo.capture_day_posts(spark, _folder(), store_dir=stored).collect()
+    written = os.stat(os.path.join(stored, "_SUCCESS")).st_mtime_ns
+    again = geo.capture_day_posts(spark, _folder(), store_dir=stored).collect()
+    assert sorted(first) == sorted(again) != [] and os.stat(os.path.join(stored, "_SUCCESS")).st_mtime_ns == written
