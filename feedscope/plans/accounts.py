@@ -9,6 +9,7 @@ from feedscope.functions.time import utc_date
 from feedscope.operators import accounts, followers, sessions
 from feedscope.operators.buckets import merge_buckets, read_buckets
 from feedscope.operators.influence import influence_rank
+from feedscope.operators.panel import activity_effect
 from feedscope.operators.stored import append_new_keys
 from feedscope.runtime import job_dir
 from feedscope.sources.tables import read_table
@@ -67,6 +68,11 @@ def follower_growth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.follower_growth_regression(account_growth(spark, data_dir))
 
 
+def activity_effect_on_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether posting more brings followers, over all watched accounts together."""
+    return activity_effect(accounts.observations(_snaps(spark, data_dir)))
+
+
 def follower_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.follower_count_quantiles(accounts.latest_accounts(_snaps(spark, data_dir)))
 
