@@ -1,4 +1,4 @@
-"""License notices in texts, found by patience alignment with templates.
+"""License notices and whole licenses in texts, found by patience alignment with templates.
 
 A stretch of text is aligned with a template at the words that are unique in both: the
 longest run of them that keeps its order holds, and the gaps between are aligned in the
@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -98,8 +99,35 @@ def _creative_commons() -> list[tuple[str, str]]:
     return out
 
 
+#: How the whole texts in ``license_texts`` begin, which tells their versions apart.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0-Perl": 'The "Artistic License" Preamble',
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+
+def _whole_texts() -> list[tuple[str, str]]:
+    out = []
+    for name, title in _TITLES.items():
+        text = " ".join(files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8").split())
+        out.append((name, f"{{{title}}}{text.removeprefix(title)}"))
+    return out
+
+
 #: License identifiers and the words that grant each; a license may have several templates.
 #: Words in braces tell it from other licenses and versions: a notice has them all, in a row.
+#: A template that begins with such words is looked for only where they stand.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
@@ -147,6 +175,7 @@ TEMPLATES = (
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
         for any purpose, commercial or non-commercial, and by any means.""",
     ),
+    *_whole_texts(),
 )
 
 
@@ -208,6 +237,7 @@ class Scanner:
         for _, text in templates:
             marked = words.split(pa.array(re.findall(r"\{(.*?)\}", text, re.S), pa.string()), words.ALPHANUMERIC, lower=True)
             self.phrases.append([marked.hashes[a:b].tolist() for a, b in zip(marked.bounds, marked.bounds[1:]) if a < b])
+        self.titled = [text.startswith("{") for _, text in templates]
 
     def scan(self, texts: pa.Array) -> list[tuple[int, str, int, int, float]]:
         """(text, license, first word, word after the last, coverage), in order."""
@@ -228,7 +258,7 @@ class Scanner:
             return np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in ends)])
 
         matches = []
-        for name, template, has, phrases in zip(self.names, self.templates, self.has, self.phrases):
+        for name, template, has, phrases, titled in zip(self.names, self.templates, self.has, self.phrases, self.titled):
             if phrases:
                 needed = np.searchsorted(self.vocabulary, np.array(sum(phrases, []), np.uint64))
                 inside = beside(int(needed[often[needed].argmin()]))
@@ -243,6 +273,9 @@ class Scanner:
             doc = np.searchsorted(bounds, at[: len(at) - need + 1], "right") - 1
             stop = np.minimum(at[: len(doc)] + width, bounds[doc + 1])
             close, free = np.flatnonzero(at[need - 1 :] < stop), 0
+            if titled:
+                for n, expected in enumerate(phrases[0]):  # of close stretches, all have this many words
+                    close = close[found.hashes[at[close] + n] == expected]
             wanted = template.tolist()
             for k in close:
                 start = int(at[k])
@@ -252,6 +285,9 @@ class Scanner:
                 if not all(_holds(text, phrase) for phrase in phrases):
                     continue
                 pairs = align(text, wanted)
+                if titled:  # what follows may be another license, with scattered words of this one
+                    gains = [2 * n - at_text for n, (at_text, _) in enumerate(pairs)]
+                    pairs = pairs[: gains.index(max(gains)) + 1]
                 if len(pairs) >= need and all(_holds(text[pairs[0][0] : pairs[-1][0] + 1], phrase) for phrase in phrases):
                     free = start + pairs[-1][0] + 1
                     matches.append((len(pairs), len(pairs) / len(template), start + pairs[0][0], free, int(doc[k]), name))
@@ -282,7 +318,7 @@ def _scan(templates, coverage: float):
 
 
 def find_licenses(documents: DataFrame, templates=TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
-    """One row for each license notice: doc_id, license, the words from ``start`` to before
+    """One row for each license notice or whole license: doc_id, license, the words from ``start`` to before
     ``stop`` that hold it, and the share of the template that they cover.
 
     Words are stretches of ASCII letters and digits and of any non-ASCII characters; case

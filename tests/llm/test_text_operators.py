@@ -167,6 +167,20 @@ def test_licenses_and_versions_are_told_apart():
     assert [(doc, name) for doc, name, *_ in found] == list(enumerate(texts.values()))
 
 
+def test_whole_licenses_are_named():
+    whole = {name: text for name, text in licenses.TEMPLATES if text.startswith("{")}
+    # Made-up files: licenses behind other words, one after the other, shortened, and only mentioned in long prose.
+    prose = " ".join(random.Random(3).choices(whole["GPL-2.0"].split(), k=9000))
+    texts = {f"Copyright 2020 Nobody. {text} And more.": [name] for name, text in whole.items()}
+    most = whole["GPL-2.0"][: int(0.95 * len(whole["GPL-2.0"]))]
+    texts |= {whole["LGPL-3.0"] + whole["GPL-3.0"]: ["GPL-3.0", "LGPL-3.0"], most: ["GPL-2.0"], most + whole["GPL-3.0"]: ["GPL-2.0", "GPL-3.0"]}
+    texts[whole["GPL-2.0"][:6000]] = []
+    texts[f"GNU GENERAL PUBLIC LICENSE Version 2, June 1991 {prose}"] = []
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.COVERAGE)
+    found = scanner.scan(pa.array([t.replace("{", "").replace("}", "") for t in texts]))
+    assert [(doc, name) for doc, name, *_ in found] == [(doc, name) for doc, names in enumerate(texts.values()) for name in names]
+
+
 def test_token_counts_equal_those_of_a_tokenizer(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
