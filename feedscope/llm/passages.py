@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import words
+from feedscope.runtime import row_count_at_most, store
 
 WINDOW = 20  # words that must repeat in a row
 ANCHOR = 5  # words of an anchor
 CHUNK_BYTES = 12 << 20  # text that is compared with itself before the shuffle
 OFTEN = 1 << 16  # windows from which an anchor is split, as estimated from a sample
+MOST = 1 << 20  # anchors that are split, so that every task can hold the list (8 MB)
 _SAMPLE = 16  # one document of so many is in that sample
 _PHRASE = 32  # windows of a phrase at most: the bits of its mask
 _LAST = (1 << 63) - 1
@@ -68,13 +70,16 @@ def _count_anchors(window: int):
     return count
 
 
-def _frequent_anchors(texts: DataFrame, window: int, often: int) -> np.ndarray:
-    """Anchors of about ``often`` different windows or more, in order. There is at most one
-    for every ``often`` words of the corpus, give or take the error of the sample."""
+def _frequent_anchors(texts: DataFrame, window: int, often: int, most: int = MOST) -> np.ndarray:
+    """Anchors of about ``often`` different windows or more, in order. Where there are more than
+    ``most`` of them, ``often`` is doubled until there are not."""
     sample = texts.where(F.pmod(F.xxhash64("id", "twin"), F.lit(_SAMPLE)) == 0).select("text")
     counts = sample.mapInArrow(_count_anchors(window), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") * _SAMPLE >= often).select("anchor").toArrow()
-    return np.sort(found.column(0).to_numpy().view(np.uint64))
+    found = store(counts.where(F.col("n") * _SAMPLE >= often), "anchors")
+    while not row_count_at_most(found, most):
+        often *= 2
+        found = found.where(F.col("n") * _SAMPLE >= often)
+    return np.sort(found.select("anchor").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def _phrases(window: int, frequent=None):

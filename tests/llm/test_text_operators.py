@@ -98,6 +98,7 @@ def test_windows_of_a_frequent_anchor_are_spread(spark):
     rows = spark.createDataFrame(texts, SCHEMA).selectExpr("doc_id as id", "hash(text) as twin", "text").coalesce(1)
     frequent = spark.sparkContext.broadcast(passages._frequent_anchors(rows, passages.WINDOW, 1000))
     assert 0 < len(frequent.value) < 20
+    assert len(passages._frequent_anchors(rows, passages.WINDOW, 1, most=30)) <= 30 < len(passages._frequent_anchors(rows, passages.WINDOW, 1))
     phrases = rows.mapInArrow(passages._phrases(passages.WINDOW, frequent), passages.PHRASE_SCHEMA)
     assert phrases.groupBy("anchor").count().agg({"count": "max"}).first()[0] < 100
 
