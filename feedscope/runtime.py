@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 # below these row counts; above them the plans fall back to shuffle joins.
 BROADCAST_MAX_ROWS = 200_000
 COLLECT_MAX_ROWS = 50_000
+LISTING_TASKS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,3 +72,18 @@ def collect_bounded(df: DataFrame, max_rows: int = COLLECT_MAX_ROWS) -> list | N
     """Collect a small dimension to the driver, or ``None`` when it exceeds ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()
     return None if len(rows) > max_rows else rows
+
+
+@contextmanager
+def many_files(spark: SparkSession) -> Iterator[None]:
+    """For planning reads of very many small files, and while streams over them run.
+
+    Spark lists them with one task for each file or folder, up to 10,000, and starting those
+    tasks takes longer than the listing."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), LISTING_TASKS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

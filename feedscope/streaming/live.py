@@ -19,7 +19,7 @@ from feedscope.functions.time import iso_instant, utc_hour
 from feedscope.operators import accounts, countries, geo, posts as post_ops, rules, text
 from feedscope.operators.buckets import merge_buckets, read_buckets
 from feedscope.operators.stored import delete_folder
-from feedscope.runtime import job_dir
+from feedscope.runtime import job_dir, many_files
 from feedscope.sources import feeds
 from feedscope.sources.files import read_post_json, read_snapshot_json
 from feedscope.sources.tables import read_table, stream_table
@@ -38,7 +38,8 @@ def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
 
 
 def _append_job(rows: DataFrame, spark: SparkSession, work: str) -> DataFrame:
-    _run(sinks.start_files(rows, f"{work}/out", f"{work}/_checkpoint"))
+    with many_files(spark):
+        _run(sinks.start_files(rows, f"{work}/out", f"{work}/_checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
