@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators.stored import _fs, complete_folders
+from feedscope.runtime import many_files
 
 ROWS_PER_FILE = 100_000
 
@@ -43,7 +44,8 @@ def _read(spark: SparkSession, root: str, schema, merged: list[str], batches: li
     out = spark.createDataFrame([], schema).withColumn("file", F.lit(None).cast("string"))
     for folders in (merged, [f"{root}/batch={n}" for n in batches]):
         if folders:
-            rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+            with many_files(spark):
+                rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
             out = out.unionByName(rows.select(*out.columns[:-1], F.col("_metadata.file_path").alias("file")))
     return out
 
