@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +17,8 @@ FEATURES = 1 << 16
 TRAIN_DOCUMENTS = 20_000  # labelled documents of each language that a model is fitted on, about
 _DRAWS = 1 << 30
 UNDETERMINED = "und"
-_PIECE = 1 << 18
+_PIECE = 1 << 18  # characters that are looked at together, about
+_CELLS = 1 << 22  # characters times languages that are scored together, about
 _FOLD = np.arange(128, dtype=np.uint32)
 _FOLD[0x41:0x5B] = _FOLD[0x61:0x7B]
 _FOLD[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0x20
@@ -44,6 +46,13 @@ def _characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.where(data < 128, _FOLD[np.minimum(data, 127)], data), bounds, across
 
 
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive texts of these sizes, so many at a time that they come to about ``_PIECE``."""
+    piece = np.cumsum(sizes, dtype=np.int64) // _PIECE
+    starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
+    return map(slice, starts, starts[1:])
+
+
 def _count(languages: list[str]):
     place = {lang: n for n, lang in enumerate(languages)}
 
@@ -53,10 +62,12 @@ def _count(languages: list[str]):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts.setdefault(lang, []).append(text)
             for lang, own in texts.items():
-                data, _, across = _characters(own)
                 total = np.zeros(FEATURES, np.int64)
-                for gram in features(data):
-                    total += np.bincount(gram, minlength=FEATURES) - np.bincount(gram[across[across < len(gram)]], minlength=FEATURES)
+                for part in _parts(np.array([len(t) for t in own])):
+                    data, _, across = _characters(own[part])
+                    for gram in features(data):
+                        total += np.bincount(gram, minlength=FEATURES)
+                        total -= np.bincount(gram[across[across < len(gram)]], minlength=FEATURES)
                 seen = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(seen), place[lang])), pa.array(seen), pa.array(total[seen])], ["lang", "gram", "n"]
@@ -99,15 +110,23 @@ def fit(labelled: DataFrame, max_documents: int = TRAIN_DOCUMENTS) -> Model:
     return Model(languages, np.log(totals / totals.sum(axis=1, keepdims=True)).T.astype(np.float32).copy())
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts whose texts, its second column, are of bounded size together."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    for part in _parts(sizes):
+        yield batch.slice(part.start, part.stop - part.start)
+
+
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.value.log_probability
         languages = np.array(model.value.languages + [UNDETERMINED], object)
-        for batch in batches:
+        step = max(1 << 12, min(_PIECE, _CELLS // max(1, len(languages))))
+        for batch in (part for whole in batches for part in _texts(whole)):
             data, bounds, across = _characters(batch.column(1).to_pylist())
             sums = np.zeros((len(bounds), len(languages) - 1))
-            for first in range(0, len(data), _PIECE):
-                piece = data[first : first + _PIECE + max(SIZES)]
+            for first in range(0, len(data), step):
+                piece = data[first : first + step + max(SIZES)]
                 scores = None
                 for gram in features(piece):
                     scores = table[gram] if scores is None else scores + table[gram]
